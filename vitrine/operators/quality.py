@@ -126,7 +126,11 @@ def warehouse_violations(
         "dim_usuarios": (users, ["user_id", "name", "entry_date", "entry_time", "email", "cpf"]),
         "dim_produtos": (products, ["product_id", "name", "price", "stock", "created_at"]),
         "dim_tempo": (calendar, calendar.columns),
-        "fato_pedidos": (fact, ["pedido_id", "created_at", "items", "total"]),
+        # created_at is left out: the fact keeps orders whose creation time does not parse.
+        "fato_pedidos": (
+            fact,
+            ["pedido_id", "user_id", "items", "total", "payment_status", "payment_method", "shipping_status"],
+        ),
     }
     frames = [
         null_counts(t, df, cols)

@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.operators import cleaning, orders, quality, reports, staging, star, versions
+from vitrine.plans import etl, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
+from vitrine.session import new_run_dir
+from vitrine.sources import files
 from vitrine.sources import tables as t
 
 AS_OF = dt.date(2026, 1, 1)
@@ -276,3 +279,60 @@ def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
         "order_raw": t.orders(spark, folder),
     }
     return quality.check_type_bounds(tables, TEXT_BOUNDS)
+
+
+# Landing area and lake.
+
+
+def ingest_landed_users(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_landed(spark, t.landed_lines(spark, folder), "user_raw", new_run_dir(spark, "ingest"))
+
+
+def ingest_landed_products(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_landed(
+        spark, t.landed_lines(spark, folder), "produtos_raw", new_run_dir(spark, "ingest")
+    )
+
+
+def ingest_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.ingest_landed(
+        spark, t.landed_lines(spark, folder), "pedidos_raw", new_run_dir(spark, "ingest")
+    )
+
+
+def lake_land_and_scan(spark: SparkSession, folder: str) -> DataFrame:
+    lake = f"{new_run_dir(spark, 'lake')}/landing"
+    files.lake_land(files.file_contents(t.landed_lines(spark, folder)), lake)
+    return files.lake_scan(spark, lake)
+
+
+# End-to-end jobs.
+
+
+def run_etl(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.run_etl(spark, folder, new_run_dir(spark, "etl"))
+
+
+def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.load_warehouse(spark, folder, new_run_dir(spark, "warehouse"))
+
+
+def build_and_test_models(spark: SparkSession, folder: str) -> DataFrame:
+    return models.build_and_test_models(spark, folder, new_run_dir(spark, "models"), AS_OF)
+
+
+CUTOFF = dt.datetime(2025, 7, 1)
+
+
+def incremental_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.incremental_order_load(
+        spark, t.orders(spark, folder), CUTOFF, new_run_dir(spark, "incremental")
+    )
+
+
+def upsert_orders_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.upsert_orders_by_key(spark, t.orders(spark, folder), CUTOFF, new_run_dir(spark, "upsert"))
+
+
+def daily_order_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.daily_order_refresh(spark, t.orders(spark, folder), new_run_dir(spark, "daily"))
