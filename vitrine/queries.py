@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.operators import cleaning, orders, quality, reports, staging, star, versions
-from vitrine.plans import etl, incremental, landing, models, warehouse
+from vitrine.operators import cleaning, identity, orders, quality, reports, sketches, staging, star, versions
+from vitrine.plans import delivery, etl, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
 from vitrine.sources import files
@@ -336,3 +336,28 @@ def upsert_orders_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_order_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.daily_order_refresh(spark, t.orders(spark, folder), new_run_dir(spark, "daily"))
+
+
+# Identity, sketches and the delivery model.
+
+
+def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.user_identity_clusters(t.users(spark, folder))
+
+
+def approx_unique_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_unique_customers_by_month(t.orders(spark, folder))
+
+
+def approx_order_total_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_order_total_percentiles(t.orders(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_top_products(t.order_items(spark, folder))
+
+
+def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_time_model(
+        spark, t.orders(spark, folder), t.order_items(spark, folder), new_run_dir(spark, "delivery")
+    )

@@ -102,7 +102,7 @@ def lake_scan(spark: SparkSession, lake_root: str) -> DataFrame:
 
     Each file is read whole; only the lake's own file folders are listed.
     """
-    files = spark.read.schema(LAKE_SCHEMA).option("wholetext", True).text(lake_root)
+    files = spark.read.schema(LAKE_SCHEMA).text(lake_root, wholetext=True)
     return files.select(
         "file_name",
         F.col("value").alias("content"),
