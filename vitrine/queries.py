@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, identity, orders, quality, reports, sketches, staging, star, versions
 from vitrine.plans import delivery, etl, incremental, landing, models, warehouse
@@ -18,6 +19,7 @@ from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
 from vitrine.sources import files
 from vitrine.sources import tables as t
+from vitrine.streaming import orders as streams
 
 AS_OF = dt.date(2026, 1, 1)
 
@@ -361,3 +363,11 @@ def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_time_model(
         spark, t.orders(spark, folder), t.order_items(spark, folder), new_run_dir(spark, "delivery")
     )
+
+
+def stream_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_landed")
+    lines = t.landed_lines(spark, folder).filter(F.col("file_name").contains("/pedidos_raw/"))
+    files.lake_land(files.file_contents(lines), f"{run}/lake")
+    streams.start_landed_orders(streams.read_landed_files(spark, f"{run}/lake"), f"{run}/ingest").awaitTermination()
+    return streams.landed_orders(spark, f"{run}/ingest")
