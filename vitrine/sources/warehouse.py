@@ -39,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) if absent, so a stream can watch an empty folder."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]

@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions import month_start, norm_status, parse_minute_time
 from vitrine.operators.versions import latest_orders
-from vitrine.schemas import ORDER_RAW
+from vitrine.schemas import LANDED_LINE, ORDER_RAW
+from vitrine.sources import warehouse as wh
 from vitrine.sources.files import LAKE_SCHEMA, content_lines
 from vitrine.sources.landed import INGEST_LANDED_ORDERS_SQL, ORDERS, parse_landed
 
@@ -129,6 +130,7 @@ def monthly_orders(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_landed_files(spark: SparkSession, lake_root: str, files_per_batch: int = 1) -> DataFrame:
     """Whole landed files arriving under ``lake_root``: (file_name, content)."""
+    wh.make_dirs(spark, lake_root)
     return (
         spark.readStream.schema(LAKE_SCHEMA)
         .option("wholetext", True)
@@ -159,6 +161,9 @@ def start_landed_orders(files: DataFrame, out_dir: str, once: bool = True) -> St
 
 def landed_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every parsed order line logged so far (file_name, line_no, valid, columns)."""
+    if not wh.exists(spark, f"{out_dir}/parsed"):
+        empty = spark.createDataFrame([], LANDED_LINE)
+        return parse_landed(empty, ORDERS)
     return spark.read.parquet(f"{out_dir}/parsed").drop("batch_id")
 
 
