@@ -25,6 +25,7 @@ from vitrine.functions import sql_fragments as q
 from vitrine.operators import cleaning
 from vitrine.operators.versions import latest_by
 from vitrine.session import cut_lineage
+from vitrine.sources import warehouse as wh
 
 # Calendar rows broadcast to every task only up to this many days.
 CALENDAR_BROADCAST_DAYS = 200_000
@@ -216,6 +217,17 @@ def calendar_from_orders(clean_orders: DataFrame, margin_days: int = 30) -> Data
     return calendar_range(clean_orders.sparkSession, lo - pad, hi + pad)
 
 
+def load_calendar(spark: SparkSession, clean_orders: DataFrame, path: str) -> DataFrame:
+    """The calendar table at ``path``: written from the orders only when absent.
+
+    An already populated calendar is left unchanged, since its ids key the
+    fact; rebuild the calendar and the fact together to extend it.
+    """
+    if not wh.exists(spark, f"{path}/_SUCCESS"):
+        calendar_from_orders(clean_orders).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def calendar_holidays(spark: SparkSession, year: int) -> DataFrame:
     """Portuguese calendar of one year with the fixed national holidays."""
     return calendar_range(spark, dt.date(year, 1, 1), dt.date(year, 12, 31), "pt", BR_HOLIDAYS)

@@ -50,18 +50,39 @@ def coerce_date_columns(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.order_times(t.orders(spark, folder))
 
 
-def clean_users(spark: SparkSession, folder: str) -> DataFrame:
+def _clean_users(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_users(t.users(spark, folder))
 
 
-def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+def _clean_products(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_products(t.products(spark, folder))
 
 
-def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+def _clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_orders(t.orders(spark, folder))
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def clean_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned users, written as the processed users table."""
+    return _stored(_clean_users(spark, folder), f"{new_run_dir(spark, 'processed')}/users")
+
+
+def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned products, written as the processed products table."""
+    return _stored(_clean_products(spark, folder), f"{new_run_dir(spark, 'processed')}/products")
+
+
+def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned orders, written as the processed orders table."""
+    return _stored(_clean_orders(spark, folder), f"{new_run_dir(spark, 'processed')}/orders")
+
+
 # Versions.
 
 
@@ -152,15 +173,15 @@ def rpt_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.orders_by_month(clean_orders(spark, folder))
+    return reports.orders_by_month(_clean_orders(spark, folder))
 
 
 def revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_payment(clean_orders(spark, folder))
+    return reports.revenue_by_payment(_clean_orders(spark, folder))
 
 
 def orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.orders_by_status(clean_orders(spark, folder))
+    return reports.orders_by_status(_clean_orders(spark, folder))
 
 
 def raw_orders_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,59 +207,81 @@ def raw_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
 # Star schema.
 
 
+def _conform_users(spark: SparkSession, folder: str) -> DataFrame:
+    return star.conform_users(_clean_users(spark, folder))
+
+
+def _conform_products(spark: SparkSession, folder: str) -> DataFrame:
+    return star.conform_products(_clean_products(spark, folder))
+
+
+def _build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return star.build_order_fact(_clean_orders(spark, folder))
+
+
 def conform_users(spark: SparkSession, folder: str) -> DataFrame:
-    return star.conform_users(clean_users(spark, folder))
+    """The user dimension, loaded as dim_usuarios; rejected rows go to a rejects table."""
+    run = new_run_dir(spark, "dimensions")
+    dim, rejected = star.conform_users_split(_clean_users(spark, folder))
+    rejected.write.mode("overwrite").parquet(f"{run}/rejects/dim_usuarios")
+    return _stored(dim, f"{run}/dim_usuarios")
 
 
 def conform_products(spark: SparkSession, folder: str) -> DataFrame:
-    return star.conform_products(clean_products(spark, folder))
+    """The product dimension, loaded as dim_produtos; rejected rows go to a rejects table."""
+    run = new_run_dir(spark, "dimensions")
+    dim, rejected = star.conform_products_split(_clean_products(spark, folder))
+    rejected.write.mode("overwrite").parquet(f"{run}/rejects/dim_produtos")
+    return _stored(dim, f"{run}/dim_produtos")
 
 
 def calendar_from_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return star.calendar_from_orders(clean_orders(spark, folder))
+    """The calendar, loaded as dim_tempo unless that table is already populated."""
+    return star.load_calendar(spark, _clean_orders(spark, folder), f"{new_run_dir(spark, 'calendar')}/dim_tempo")
 
 
 def date_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return star.date_key_lookup(clean_orders(spark, folder))
+    return star.date_key_lookup(_clean_orders(spark, folder))
 
 
 def order_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
-    return star.order_surrogate_key(clean_orders(spark, folder))
+    return star.order_surrogate_key(_clean_orders(spark, folder))
 
 
 def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return star.build_order_fact(clean_orders(spark, folder))
+    """The order fact, loaded as fato_pedidos."""
+    return _stored(_build_order_fact(spark, folder), f"{new_run_dir(spark, 'fact')}/fato_pedidos")
 
 
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_orders(spark, folder)
+    clean = _clean_orders(spark, folder)
     return star.load_audit_counts(
-        conform_users(spark, folder),
-        conform_products(spark, folder),
+        _conform_users(spark, folder),
+        _conform_products(spark, folder),
         star.calendar_from_orders(clean),
         star.build_order_fact(clean),
     )
 
 
 def top_users_by_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_users_by_orders(conform_users(spark, folder), build_order_fact(spark, folder))
+    return reports.top_users_by_orders(_conform_users(spark, folder), _build_order_fact(spark, folder))
 
 
 def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.units_by_product(conform_products(spark, folder), t.order_items(spark, folder))
+    return reports.units_by_product(_conform_products(spark, folder), t.order_items(spark, folder))
 
 
 def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_orders(spark, folder)
+    clean = _clean_orders(spark, folder)
     return reports.sales_by_calendar(star.calendar_from_orders(clean), star.build_order_fact(clean))
 
 
 def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_orders_by_status(build_order_fact(spark, folder))
+    return reports.fact_orders_by_status(_build_order_fact(spark, folder))
 
 
 def fact_revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_revenue_by_payment(build_order_fact(spark, folder))
+    return reports.fact_revenue_by_payment(_build_order_fact(spark, folder))
 
 
 # Quality checks.
@@ -271,7 +314,7 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.check_ranges(calendar_from_orders(spark, folder))
+    return quality.check_ranges(star.calendar_from_orders(_clean_orders(spark, folder)))
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,12 @@ def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_orders(changes)
 
 
+def write_current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Materialise the current order table at ``out_dir/current`` and return it."""
+    current_orders(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/current")
+    return spark.read.parquet(f"{out_dir}/current")
+
+
 def shipping_status_counts(current: DataFrame) -> DataFrame:
     """Orders per current shipping status (trimmed, lower-cased; NULL its own group)."""
     return current.groupBy(norm_status("shipping_status").alias("status")).agg(
