@@ -252,3 +252,24 @@ def test_delivery_model_beats_median(spark, small_dir, scratch):
     assert metrics
     row = spark.read.parquet(metrics[-1]).first()
     assert row.mae <= 0.9 * row.baseline_mae
+
+
+def test_user_history_merge_matches_one_shot(spark, small_dir, scratch):
+    from vitrine.functions import parse_day
+    from vitrine.operators import versions
+    from vitrine.plans import history
+
+    users = t.users(spark, small_dir)
+    early = parse_day("update_date").isNull() | (parse_day("update_date") < F.lit("2023-06-01").cast("date"))
+    root = f"{scratch}/history"
+    history.merge_user_history(spark, root, users.filter(early))
+    closed_before = sorted(map(tuple, spark.read.parquet(f"{root}/closed").collect()), key=repr) if wh.exists(spark, f"{root}/closed") else []
+    merged = history.merge_user_history(spark, root, users)
+    want = sorted(map(tuple, versions.user_dimension_history(users).collect()), key=repr)
+    assert sorted(map(tuple, merged.collect()), key=repr) == want
+    # Closed versions of the first merge are still there, untouched.
+    closed_after = set(map(tuple, spark.read.parquet(f"{root}/closed").collect()))
+    assert set(closed_before) <= closed_after
+    # Merging the same export again changes nothing.
+    again = history.merge_user_history(spark, root, users)
+    assert sorted(map(tuple, again.collect()), key=repr) == want

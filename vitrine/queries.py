@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, identity, orders, quality, reports, sketches, staging, star, versions
-from vitrine.plans import delivery, etl, incremental, landing, models, warehouse
+from vitrine.plans import delivery, etl, history, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
 from vitrine.sources import files
@@ -91,7 +91,8 @@ def latest_user_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
-    return versions.user_dimension_history(t.users(spark, folder))
+    """The export merged into a fresh user history table (closed versions append-only)."""
+    return history.merge_user_history(spark, new_run_dir(spark, "history"), t.users(spark, folder))
 
 
 # Order analytics.
