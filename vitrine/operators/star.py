@@ -208,13 +208,19 @@ def calendar_range(
     )
 
 
-def calendar_from_orders(clean_orders: DataFrame, margin_days: int = 30) -> DataFrame:
-    """English calendar from ``margin_days`` before the first order to after the last."""
+def calendar_with_size(clean_orders: DataFrame, margin_days: int = 30) -> tuple[DataFrame, int]:
+    """The orders' English calendar and its row count (known without a job)."""
     lo, hi = order_date_span(clean_orders)
+    spark = clean_orders.sparkSession
     if lo is None:
-        return calendar_range(clean_orders.sparkSession, None, None)
+        return calendar_range(spark, None, None), 0
     pad = dt.timedelta(days=margin_days)
-    return calendar_range(clean_orders.sparkSession, lo - pad, hi + pad)
+    return calendar_range(spark, lo - pad, hi + pad), (hi - lo).days + 1 + 2 * margin_days
+
+
+def calendar_from_orders(clean_orders: DataFrame, margin_days: int = 30) -> DataFrame:
+    """English calendar from ``margin_days`` before the first order to after the last."""
+    return calendar_with_size(clean_orders, margin_days)[0]
 
 
 def load_calendar(spark: SparkSession, clean_orders: DataFrame, path: str) -> DataFrame:
@@ -251,19 +257,10 @@ def attach_date_key(clean_orders: DataFrame, calendar: DataFrame, days: int | No
     return with_day.join(_calendar_side(calendar, days), "_day", "left").drop("_day")
 
 
-def _span_days(lo: dt.date | None, hi: dt.date | None, margin_days: int) -> int:
-    return 0 if lo is None else (hi - lo).days + 1 + 2 * margin_days
-
-
 def date_key_lookup(clean_orders: DataFrame, margin_days: int = 30) -> DataFrame:
     """order_id, ingested_at and tempo_id for every cleaned order row."""
-    lo, hi = order_date_span(clean_orders)
-    spark = clean_orders.sparkSession
-    pad = dt.timedelta(days=margin_days)
-    cal = calendar_range(spark, None if lo is None else lo - pad, None if hi is None else hi + pad)
-    return attach_date_key(clean_orders, cal, _span_days(lo, hi, margin_days)).select(
-        "order_id", "ingested_at", "tempo_id"
-    )
+    calendar, days = calendar_with_size(clean_orders, margin_days)
+    return attach_date_key(clean_orders, calendar, days).select("order_id", "ingested_at", "tempo_id")
 
 
 # Serial key.
@@ -316,12 +313,7 @@ def build_order_fact(clean_orders: DataFrame, calendar: DataFrame | None = None,
     the one spanning the orders (30-day margin) is generated.
     """
     if calendar is None:
-        lo, hi = order_date_span(clean_orders)
-        pad = dt.timedelta(days=30)
-        calendar = calendar_range(
-            clean_orders.sparkSession, None if lo is None else lo - pad, None if hi is None else hi + pad
-        )
-        calendar_days = _span_days(lo, hi, 30)
+        calendar, calendar_days = calendar_with_size(clean_orders)
     keyed = attach_date_key(number_rows(clean_orders, SERIAL_ORDER, "pedido_id"), calendar, calendar_days)
     return keyed.select(
         "pedido_id",

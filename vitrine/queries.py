@@ -256,11 +256,12 @@ def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
+    calendar, days = star.calendar_with_size(clean)
     return star.load_audit_counts(
         _conform_users(spark, folder),
         _conform_products(spark, folder),
-        star.calendar_from_orders(clean),
-        star.build_order_fact(clean),
+        calendar,
+        star.build_order_fact(clean, calendar, days),
     )
 
 
@@ -274,7 +275,8 @@ def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
-    return reports.sales_by_calendar(star.calendar_from_orders(clean), star.build_order_fact(clean))
+    calendar, days = star.calendar_with_size(clean)
+    return reports.sales_by_calendar(calendar, star.build_order_fact(clean, calendar, days))
 
 
 def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
