@@ -180,6 +180,35 @@ def order_status_funnel(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Buyers active per first-order month and months since that month.
+
+    Latest order versions with a buyer and a valid creation time; a buyer's
+    cohort is the month of their first such order. One row per (cohort_month,
+    months_since) with at least one active buyer. The per-buyer first month is
+    one row per buyer, so the join back never carries more than the orders.
+    """
+    created = parse_minute_time("created_at")
+    active = (
+        latest_orders(orders)
+        .filter(F.col("user_id").isNotNull())
+        .select("user_id", month_start(created).alias("month"))
+        .filter(F.col("month").isNotNull())
+        .distinct()
+    )
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    return (
+        active.join(first, "user_id")
+        .select(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+            "user_id",
+        )
+        .groupBy("cohort_month", "months_since")
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+
+
 # Reference SQL (DuckDB) for the tests.
 
 _LATEST = q.latest_orders()
@@ -235,3 +264,11 @@ ORDER_STATUS_FUNNEL_SQL = (
     f"count(*) FILTER (WHERE {q.status('shipping_status')} = 'canceled') AS canceled "
     f"FROM {_LATEST} WHERE {q.ts('created_at')} IS NOT NULL GROUP BY 1"
 )
+
+CUSTOMER_COHORTS_SQL = (
+    f"WITH a AS (SELECT DISTINCT user_id, {q.month('created_at')} AS month FROM {_LATEST} "
+    f"WHERE user_id IS NOT NULL AND {q.ts('created_at')} IS NOT NULL), "
+    "f AS (SELECT user_id, min(month) AS cohort_month FROM a GROUP BY user_id) "
+    "SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.month) AS INTEGER) AS months_since, "
+    "count(*) AS active_customers FROM a JOIN f ON a.user_id = f.user_id GROUP BY 1, 2"
+)

@@ -112,6 +112,10 @@ def explode_order_items(spark: SparkSession, folder: str) -> DataFrame:
     return orders.explode_order_items(t.orders(spark, folder), t.products(spark, folder))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return orders.customer_cohorts(t.orders(spark, folder))
+
+
 def units_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
     return orders.units_by_product_month(t.order_items(spark, folder), t.orders(spark, folder))
 
