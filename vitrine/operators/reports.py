@@ -209,9 +209,7 @@ def top_users_by_orders(dim_usuarios: DataFrame, fact: DataFrame, k: int = 5) ->
 
 def units_by_product(dim_produtos: DataFrame, items: DataFrame) -> DataFrame:
     """Summed units per product name over line items, largest first; namesakes merge."""
-    per_product = items.groupBy("product_id").agg(
-        F.sum("quantity").alias("q"), F.count(F.lit(1)).alias("lines")
-    )
+    per_product = items.groupBy("product_id").agg(F.sum("quantity").alias("q"))
     return (
         dim_produtos.select("product_id", "name")
         .join(per_product, "product_id")
