@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import packing, token_files
+from vitrine.llm import decontamination, language, licenses, line_quality, packing, token_files
 from vitrine.llm.tokens import default_tokenizer
 from vitrine.session import new_run_dir
 
@@ -13,6 +14,33 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def held_out(parts: int) -> Column:
+    """One part in ``parts`` of the documents, by their id, that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with classifiers that learned from three quarters of them."""
+    docs = documents(spark, folder)
+    model = language.train(docs, ~held_out(4))
+    return language.predict_languages(docs, model).select("doc_id", held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def line_cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its lines; the cleaned texts themselves are left out."""
+    return line_quality.clean_lines(documents(spark, folder)).drop("text")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.find_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences named in every document."""
+    return licenses.find_licenses(documents(spark, folder))
+
+
 def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to compressed files and report each document as read back."""
     path = new_run_dir(spark, "token-files")

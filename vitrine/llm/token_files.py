@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.tokens import with_end, word_ids
 from vitrine.llm.words import gather, keyed, map_batches
 
-BLOCK = "doc_ids array<long>, first_rule long, rules binary, rule_lengths binary, symbols binary, doc_symbols binary"
+BLOCK = "doc_ids array<long>, n_tokens long, first_rule long, rules binary, rule_lengths binary, symbols binary, doc_symbols binary"
 #: A pair is replaced if it occurs this often in a block.
 FREQUENT = 16
 #: Passes over the symbols end when one leaves more than this share of them.
@@ -85,8 +85,8 @@ def expansions(first_rule: int, rules: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ids, starts
 
 
-def _block(texts: pa.Array, tokenizer: str, end: int, first_rule: int) -> tuple[np.ndarray, ...]:
-    """Rules, their lengths, symbols and symbols per text."""
+def _block(texts: pa.Array, tokenizer: str, end: int, first_rule: int) -> tuple:
+    """Rules, their lengths, symbols, symbols per text, and the number of ids."""
     words = with_end(texts)
     ids, starts = word_ids(words.vocabulary.to_pylist(), tokenizer)
     ids, starts = np.append(ids, np.uint32(end)), np.append(starts, len(ids) + 1)
@@ -94,6 +94,7 @@ def _block(texts: pa.Array, tokenizer: str, end: int, first_rule: int) -> tuple[
     # Within words: each distinct word once, weighted by how often it occurs.
     often = np.bincount(words.codes, minlength=len(starts) - 1)
     owner = np.repeat(np.arange(len(often), dtype=np.int32), np.diff(starts))
+    n_tokens = int(often @ np.diff(starts))
     before = 2 * len(ids)
     while len(ids) < SAVING * before:
         before = len(ids)
@@ -111,7 +112,7 @@ def _block(texts: pa.Array, tokenizer: str, end: int, first_rule: int) -> tuple[
         left = grammar.replace(symbols, begins)
         symbols, begins = symbols[left], begins[left]
     at = np.append(np.flatnonzero(begins), len(symbols))
-    return grammar.rules, np.diff(expansions(first_rule, grammar.rules)[1]), symbols, np.diff(at)
+    return grammar.rules, np.diff(expansions(first_rule, grammar.rules)[1]), symbols, np.diff(at), n_tokens
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 2, first_rule: int = 1 << 17) -> None:
@@ -123,9 +124,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 2,
     """
 
     def encoded(batch: pa.RecordBatch) -> dict:
-        parts = _block(batch.column("text"), tokenizer, end, first_rule)
+        *parts, n_tokens = _block(batch.column("text"), tokenizer, end, first_rule)
         rules, lengths, symbols, counts = (x.astype("<u4").tobytes() for x in parts)
         one = {"rules": rules, "rule_lengths": lengths, "symbols": symbols, "doc_symbols": counts, "first_rule": first_rule}
+        one["n_tokens"] = n_tokens
         return {k: [v] for k, v in one.items()} | {"doc_ids": [batch.column("doc_id").to_pylist()]}
 
     ordered = keyed(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -187,7 +189,7 @@ def read_token_counts(spark: SparkSession, path: str) -> DataFrame:
     docs = spark.read.parquet(path).mapInArrow(decoded, "block long, doc_id long, inside long, n_tokens long, ids_crc32 long")
     # Lengths add up in two steps, per written partition and then over partitions, so no task sees all documents.
     part = F.shiftright("block", 33)
-    blocks = docs.groupBy("block").agg(F.sum("n_tokens").alias("n")).withColumn("part", part)
+    blocks = spark.read.parquet(path).select("block", F.col("n_tokens").alias("n"), part.alias("part"))
     parts = blocks.groupBy("part").agg(F.sum("n").alias("n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier = parts.select("part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("earlier"))

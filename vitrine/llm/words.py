@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -67,6 +68,27 @@ def split_texts(texts: pa.Array, table: bytes = AS_TYPED) -> Words:
     return Words(codes[words], kept[ends - ends[0]], encoded.dictionary)
 
 
+def word_hashes(vocabulary: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word, the same in every process."""
+    return pd.util.hash_array(np.array(vocabulary.to_pylist(), object), categorize=False)
+
+
+def window_hashes(words: Words, hashes: np.ndarray, places: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows start that lie in one text, and a hash of their words at ``places``.
+
+    A window reaches from its start to the last of ``places``.
+    """
+    running = hashes[words.codes]
+    number = max(0, len(running) - places[-1])
+    key = np.zeros(number, np.uint64)
+    for place in places:
+        key = (key ^ running[place : place + number]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(31)
+    owner = words.owners()
+    starts = np.flatnonzero(owner[:number] == owner[len(owner) - number :])
+    return starts, key[starts]
+
+
 def gather(values: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``values[starts[c]:starts[c + 1]]`` for each code c; also where each part begins."""
     lengths = np.diff(starts)[codes]
