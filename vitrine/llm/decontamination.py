@@ -9,31 +9,31 @@ on one alignment.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import ALPHANUMERIC, keyed, map_batches, split_texts, window_hashes, word_hashes
+from vitrine.llm.words import ALPHANUMERIC, bit_filter, keyed, map_batches, split_texts, window_hashes, word_hashes
 from vitrine.session import new_run_dir
 
 #: Places of the words that each seed compares, from the start of its window.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 3, 5, 8))
-#: Bits of the filter that spares most texts the join; a larger benchmark lets more through, never less.
-FILTER_BITS = 1 << 22
 HASHES = "doc_id long, row long, position long, seed int, hash long"
 
 
-def _seed_hashes(batch: pa.RecordBatch, passing: np.ndarray | None = None) -> dict:
-    """A row for each window of each text under each seed, or for those whose bit in ``passing`` is set."""
+def _seed_hashes(batch: pa.RecordBatch, passes: Callable[[np.ndarray], np.ndarray] | None = None) -> dict:
+    """A row for each window of each text under each seed, or for those whose hash ``passes``."""
     words = split_texts(batch.column("text"), ALPHANUMERIC)
     hashes, owner = word_hashes(pc.utf8_lower(words.vocabulary)), words.owners()
     found = []
     for seed, places in enumerate(SEEDS):
         at, keys = window_hashes(words, hashes, places)
-        if passing is not None:
-            known = passing[keys % np.uint64(FILTER_BITS)]
+        if passes is not None:
+            known = passes(keys)
             at, keys = at[known], keys[known]
         found.append((at, np.full(len(at), seed, np.int32), keys.view(np.int64)))
     at, seeds, keys = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -62,13 +62,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) ->
     items = keyed(benchmark, "item_id").withColumn("row", F.lit(0).cast("long"))
     map_batches(items, _seed_hashes, HASHES).write.parquet(f"{folder}/benchmark")
     grams = spark.read.parquet(f"{folder}/benchmark").select(F.col("doc_id").alias("item_id"), "seed", "hash", F.col("position").alias("place"))
-    bit = F.expr(f"cast(pmod(hash, {FILTER_BITS}) as int)")
-    passing = np.zeros(FILTER_BITS, bool)
-    passing[grams.select(bit.alias("bit")).distinct().toPandas()["bit"]] = True  # at most FILTER_BITS rows
-    shared = spark.sparkContext.broadcast(np.packbits(passing))
+    passes = bit_filter(grams, "hash")  # spares most windows the join
 
     def candidates(batch: pa.RecordBatch) -> dict:
-        return _seed_hashes(batch, np.unpackbits(shared.value).view(bool))
+        return _seed_hashes(batch, passes)
 
     # A hash of a text that is no benchmark hash, or a chance match, ends here or at the threshold below.
     rows = keyed(docs).withColumn("row", F.monotonically_increasing_id())

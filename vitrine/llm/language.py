@@ -93,9 +93,16 @@ def train(docs: DataFrame, learn: Column | None = None, per_language: int = 500)
     the smallest hashes, so the work of fitting is bounded. None if there is
     no text to learn from.
     """
-    named = docs.select("text", "lang").filter(F.col("lang").isNotNull() & (F.length("text") > 0) & (F.lit(True) if learn is None else learn))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = named.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language).drop("place")
+    learned = F.col("lang").isNotNull() & (F.length("text") > 0)
+    named = docs.filter(learned if learn is None else learned & learn).select("doc_id", "text", "lang")
+    # A share of each language a little over the number wanted, so few texts are moved however many there are.
+    counts = named.groupBy("lang").count().collect()  # a row for each language
+    chance = F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) / (1 << 30)
+    few = F.lit(False)
+    for row in counts:
+        few = few | ((F.col("lang") == row["lang"]) & (chance <= 2 * per_language / row["count"]))
+    first = Window.partitionBy("lang").orderBy(chance, "doc_id")
+    sample = named.filter(few).withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
 
     def vectors(batch: pa.RecordBatch) -> dict:
         features = text_features(batch.column("text"))

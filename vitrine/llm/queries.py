@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, language, licenses, line_quality, packing, token_files
+from vitrine.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_quality,
+    near_duplicates,
+    packing,
+    secrets,
+    surrogates,
+    token_files,
+)
 from vitrine.llm.tokens import default_tokenizer
 from vitrine.session import new_run_dir
 
@@ -19,6 +29,11 @@ def held_out(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
 
 
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 80% of their word pairs."""
+    return near_duplicates.group_duplicates(documents(spark, folder), size=2)
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language with classifiers that learned from three quarters of them."""
     docs = documents(spark, folder)
@@ -41,6 +56,31 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_licenses(documents(spark, folder))
 
 
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data."""
+    return surrogates.replace_personal_data(documents(spark, folder), key="documents")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document; a document's source stands for both its repository and its owner."""
+    found = secrets.find_secrets(documents(spark, folder), repository="source", owner="source")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS),
+        F.sha2(written(of(*secrets.BASE_KINDS)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        "n_live",
+        "n_copied",
+    )
+
+
 def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents' token ids to compressed files and report each document as read back."""
     path = new_run_dir(spark, "token-files")

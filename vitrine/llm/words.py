@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
@@ -24,6 +24,8 @@ LOWERED = AS_TYPED.translate(bytes.maketrans(_UPPER, _UPPER.lower()))
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
 ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWERED)
 
+FILTER_BITS = 1 << 22
+
 
 class Words(NamedTuple):
     """The words of some texts: text i has ``codes[starts[i]:starts[i + 1]]``, positions in ``vocabulary``."""
@@ -89,6 +91,24 @@ def window_hashes(words: Words, hashes: np.ndarray, places: tuple[int, ...]) ->
     return starts, key[starts]
 
 
+def bit_filter(df: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    """A test for 64-bit numbers that all values of a column pass and most others don't.
+
+    It has a fixed size and can be sent to every task. More values only let
+    more others pass, so it may spare an exact join most rows but not replace it.
+    """
+    slot = F.expr(f"cast(pmod(`{column}`, {FILTER_BITS}) as int)")
+    bits = np.zeros(FILTER_BITS, bool)
+    bits[df.select(slot.alias("slot")).distinct().toPandas()["slot"]] = True  # at most FILTER_BITS rows
+    shared = df.sparkSession.sparkContext.broadcast(np.packbits(bits))
+
+    def passes(values: np.ndarray) -> np.ndarray:
+        at = values.view(np.int64) % FILTER_BITS
+        return (shared.value[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+    return passes
+
+
 def gather(values: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``values[starts[c]:starts[c + 1]]`` for each code c; also where each part begins."""
     lengths = np.diff(starts)[codes]
@@ -129,6 +149,6 @@ def map_batches(df: DataFrame, change: Callable[[pa.RecordBatch], dict], schema:
     return df.mapInArrow(run, schema)
 
 
-def keyed(docs: DataFrame, id_column: str = "doc_id", *more: str) -> DataFrame:
+def keyed(docs: DataFrame, id_column: str = "doc_id", *more: Column | str) -> DataFrame:
     """Only the id (as ``doc_id``), the text and the columns named, whatever else the table holds."""
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col("text").cast("string"), *more)
