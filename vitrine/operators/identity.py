@@ -38,10 +38,10 @@ def identity_links(users: DataFrame) -> DataFrame:
     )
 
 
-def connected_labels(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def connected_labels(links: DataFrame) -> DataFrame:
     """(user_id, label): the smallest user_id reachable through shared identifiers."""
+    links = cut_lineage(links)  # read twice a round, so computed once
     labels = cut_lineage(links.select("user_id").distinct().withColumn("label", F.col("user_id")))
-    rounds = 0
     while True:
         per_ident = links.join(labels, "user_id").groupBy("ident").agg(F.min("label").alias("il"))
         proposed = links.join(per_ident, "ident").groupBy("user_id").agg(F.min("il").alias("nl"))
@@ -60,8 +60,7 @@ def connected_labels(links: DataFrame, max_rounds: int | None = None) -> DataFra
             .count()
         )
         labels = jumped
-        rounds += 1
-        if changed == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if changed == 0:
             return labels
 
 
