@@ -24,7 +24,8 @@ LOWERED = AS_TYPED.translate(bytes.maketrans(_UPPER, _UPPER.lower()))
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
 ALPHANUMERIC = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in LOWERED)
 
-FILTER_BITS = 1 << 22
+#: Size of ``bit_filter``: a prime, so numbers with regular low bits spread over it as well.
+FILTER_BITS = 4_194_301
 
 
 class Words(NamedTuple):
@@ -152,3 +153,8 @@ def map_batches(df: DataFrame, change: Callable[[pa.RecordBatch], dict], schema:
 def keyed(docs: DataFrame, id_column: str = "doc_id", *more: Column | str) -> DataFrame:
     """Only the id (as ``doc_id``), the text and the columns named, whatever else the table holds."""
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col("text").cast("string"), *more)
+
+
+def row_key(name: str = "row") -> Column:
+    """A number for a row's doc_id and text, the same wherever it is computed; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias(name)
