@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import ALPHANUMERIC, bit_filter, keyed, map_batches, split_texts, window_hashes, word_hashes
+from vitrine.llm.words import ALPHANUMERIC, bit_filter, keyed, map_batches, row_key, split_texts, window_hashes, word_hashes
 from vitrine.session import new_run_dir
 
 #: Places of the words that each seed compares, from the start of its window.
@@ -47,6 +47,12 @@ def _seed_hashes(batch: pa.RecordBatch, passes: Callable[[np.ndarray], np.ndarra
     }
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
+    """The rows, with all columns, whose texts hold no benchmark item; see ``find_passages``."""
+    found = _aligned(docs, benchmark, least).select(F.col("row").alias("_row_key")).distinct()
+    return docs.withColumn("_row_key", row_key()).join(found, "_row_key", "left_anti").drop("_row_key")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """Benchmark items of which texts hold at least the share ``least`` of the words, aligned.
 
@@ -57,6 +63,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) ->
     can't be found. Null and empty texts hold and match nothing; rows with
     equal ids report an item once; a null doc_id stays null.
     """
+    best = F.max_by(F.struct("n_matched", "n_words", "first_word"), F.struct("n_matched", -F.col("first_word")))
+    return _aligned(docs, benchmark, least).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+
+
+def _aligned(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
+    """Every alignment of an item with a text that confirms enough of its words."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "decontamination")
     items = keyed(benchmark, "item_id").withColumn("row", F.lit(0).cast("long"))
@@ -68,7 +80,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) ->
         return _seed_hashes(batch, passes)
 
     # A hash of a text that is no benchmark hash, or a chance match, ends here or at the threshold below.
-    rows = keyed(docs).withColumn("row", F.monotonically_increasing_id())
+    rows = keyed(docs).withColumn("row", row_key())
     hits = map_batches(rows, candidates, HASHES).join(grams, ["seed", "hash"])
     compared = F.array(*(F.array(*map(F.lit, places)) for places in SEEDS))
     confirmed = (
@@ -78,9 +90,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) ->
         .agg(F.count_distinct(F.col("place") + F.col("offset")).alias("n_matched"))
     )
     size = map_batches(items, _sizes, "item_id long, n_words long").groupBy("item_id").agg(F.max("n_words").alias("n_words"))
-    found = confirmed.join(size, "item_id").filter(F.col("n_matched") >= least * F.col("n_words"))
-    best = F.max_by(F.struct("n_matched", "n_words", "first_word"), F.struct("n_matched", -F.col("first_word")))
-    return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return confirmed.join(size, "item_id").filter(F.col("n_matched") >= least * F.col("n_words"))
 
 
 def _sizes(batch: pa.RecordBatch) -> dict:

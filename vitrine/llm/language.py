@@ -8,6 +8,7 @@ apart. Features are counts of three-byte sequences of the whole text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -19,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import ALPHANUMERIC, keyed, map_batches, plain_texts
+from vitrine.llm.words import ALPHANUMERIC, keyed, map_batches, plain_texts, slices
 from vitrine.session import new_run_dir
 
 #: ISO 639-1 codes by family; a language that isn't listed is a family of its own.
@@ -130,6 +131,24 @@ def train(docs: DataFrame, learn: Column | None = None, per_language: int = 500)
     return LanguageModel(choice(families), [choice({x: [x] for x in langs}) for langs in families.values()])
 
 
+def _lettered(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(plain_texts(texts), r"\pL")
+
+
+def _languages(texts: pa.Array, model: LanguageModel | None) -> tuple[pa.Array, np.ndarray]:
+    """Each text's language and how sure it is."""
+    names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if model is not None:
+        lettered, features = _lettered(texts).to_numpy(zero_copy_only=False), text_features(texts)
+        family, sure = model.family.decide(features)
+        for i, choice in enumerate(model.languages):
+            rows = np.flatnonzero((family == i) & lettered)
+            if len(rows):
+                best, inner = choice.decide(features[rows])
+                names[rows], scores[rows] = np.array(choice.classes, object)[best], sure[rows] * inner
+    return pa.array(names, pa.string()), scores
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """(doc_id, lang_pred, score) for every row, from its text alone.
 
@@ -138,17 +157,24 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """
 
     def predict(batch: pa.RecordBatch) -> dict:
-        texts = plain_texts(batch.column("text"))
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & (model is not None)
-        names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        if model is not None:
-            features = text_features(texts)
-            family, sure = model.family.decide(features)
-            for i, choice in enumerate(model.languages):
-                rows = np.flatnonzero((family == i) & lettered)
-                if len(rows):
-                    best, inner = choice.decide(features[rows])
-                    names[rows], scores[rows] = np.array(choice.classes, object)[best], sure[rows] * inner
-        return {"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": scores}
+        names, scores = _languages(batch.column("text"), model)
+        return {"doc_id": batch.column("doc_id"), "lang_pred": names, "score": scores}
 
     return map_batches(keyed(docs), predict, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows whose text has a recognisable language, which fills ``lang`` where it is null.
+
+    Rows with a null text or one without letters go; if there is no model,
+    all others stay as they are.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            at = batch.schema.get_field_index("lang")
+            names, _ = _languages(batch.column("text"), model)
+            known = pc.coalesce(batch.column(at), pc.if_else(pc.equal(names, UNKNOWN), None, names))
+            yield batch.set_column(at, batch.schema.field(at), known).filter(_lettered(batch.column("text")))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import LOWERED, bit_filter, keyed, map_batches, split_texts, window_hashes, word_hashes
+from vitrine.llm.words import LOWERED, bit_filter, keyed, map_batches, row_key, split_texts, window_hashes, word_hashes
 from vitrine.operators.identity import connected_labels
 from vitrine.session import new_run_dir
 
@@ -70,6 +70,7 @@ def _scan(size: int):
         return {
             "row": batch.column("row"),
             "doc_id": batch.column("doc_id"),
+            "key": batch.column("key"),
             "n_shingles": [len(s) for s in sets],
             # Two sums over the set name it with 128 bits.
             "one": pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
@@ -151,18 +152,25 @@ def _groups(links: DataFrame) -> DataFrame:
     return connected_labels(ends).withColumnRenamed("user_id", "class")
 
 
+def drop_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row of each group of near-duplicates, with all its columns; see ``group_duplicates``."""
+    kept = group_duplicates(docs, size, similarity).filter("kept").select(F.col("key").alias("_row_key"))
+    named = docs.withColumn("_row_key", row_key())
+    return named.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+
+
 def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Group the rows whose sets of ``size``-word shingles have at least the Jaccard ``similarity``, transitively.
 
     Words are runs without ASCII white space, A-Z in lower case. Returns
-    doc_id, n_shingles, component_id (the smallest doc_id of the group) and
-    kept, true for one row of each group. A text without words, or null, has
+    doc_id, n_shingles, component_id (the smallest doc_id of the group), kept,
+    true for one row of each group, and key, the row's ``row_key``. A text without words, or null, has
     an empty set and is a group of its own. Of repeated rows one is kept. A
     null doc_id counts as larger than any other. Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
-    rows = keyed(docs).withColumn("row", F.monotonically_increasing_id())
-    schema = "row long, doc_id long, n_shingles long, one long, two long, signature binary, shingles binary"
+    rows = keyed(docs).withColumn("key", row_key()).withColumn("row", F.monotonically_increasing_id())
+    schema = "row long, doc_id long, key long, n_shingles long, one long, two long, signature binary, shingles binary"
     map_batches(rows, _scan(size), schema).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -194,10 +202,10 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     if not more.isEmpty():
         labels = _groups(links.union(more))
 
-    own = filled.select("row", "doc_id", "n_shingles", "one", "two").join(classes, ["one", "two"]).join(labels, "class", "left")
-    named = own.select("row", "doc_id", "n_shingles", F.coalesce("label", "class").alias("label"))
+    own = filled.select("row", "doc_id", "key", "n_shingles", "one", "two").join(classes, ["one", "two"]).join(labels, "class", "left")
+    named = own.select("row", "doc_id", "key", "n_shingles", F.coalesce("label", "class").alias("label"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     firsts = named.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.min_by("row", order).alias("first"))
-    grouped = named.join(firsts, "label").select("doc_id", "n_shingles", "component_id", (F.col("row") == F.col("first")).alias("kept"))
-    alone = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    grouped = named.join(firsts, "label").select("doc_id", "n_shingles", "component_id", (F.col("row") == F.col("first")).alias("kept"), "key")
+    alone = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"), "key")
     return grouped.unionByName(alone)

@@ -10,6 +10,7 @@ from vitrine.llm import (
     language,
     licenses,
     line_quality,
+    mixing,
     near_duplicates,
     packing,
     secrets,
@@ -29,9 +30,15 @@ def held_out(parts: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a model that learned from six sevenths of them."""
+    scored = mixing.score_texts(documents(spark, folder), ~held_out(7))
+    return scored.select("doc_id", held_out(7).alias("held_out"), *scored.columns[1:])
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 80% of their word pairs."""
-    return near_duplicates.group_duplicates(documents(spark, folder), size=2)
+    return near_duplicates.group_duplicates(documents(spark, folder), size=2).drop("key")
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
