@@ -100,7 +100,7 @@ def bit_filter(df: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]
     """
     slot = F.expr(f"cast(pmod(`{column}`, {FILTER_BITS}) as int)")
     bits = np.zeros(FILTER_BITS, bool)
-    bits[df.select(slot.alias("slot")).distinct().toPandas()["slot"]] = True  # at most FILTER_BITS rows
+    bits[df.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True  # at most FILTER_BITS rows
     shared = df.sparkSession.sparkContext.broadcast(np.packbits(bits))
 
     def passes(values: np.ndarray) -> np.ndarray:
