@@ -84,7 +84,7 @@ def _scan(size: int):
 
 def _neighbours(similarity: float):
     """Candidates among rows sorted by order; a pair must agree on about ``similarity`` of all values."""
-    least = similarity * VALUES - 5 * (similarity * (1 - similarity) * VALUES) ** 0.5
+    least = similarity * VALUES - 4 * (similarity * (1 - similarity) * VALUES) ** 0.5
     alike = VALUES * (1 + similarity) / 2
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,9 +92,10 @@ def _neighbours(similarity: float):
         for batch in batches:
             ids = batch.column("class").to_numpy()
             keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(len(ids), -1)
+            sizes = batch.column("n_shingles").to_numpy()
             new = len(before[0]) if before else 0
             if before:
-                ids, keys = np.concatenate([before[0], ids]), np.concatenate([before[1], keys])
+                ids, keys, sizes = (np.concatenate(x) for x in zip(before, (ids, keys, sizes), strict=True))
             tree, values = keys[:, 0], np.ascontiguousarray(keys[:, 1:]).view(np.uint16)
             same = (tree[1:] == tree[:-1]) & (values[1:, :LEAST_PREFIX] == values[:-1, :LEAST_PREFIX]).all(1)
             shared = np.zeros(len(same), int)
@@ -107,13 +108,16 @@ def _neighbours(similarity: float):
                     chained = chained[:-1] & (shared >= alike)[gap - 1 :]
                 at = np.flatnonzero(together & ~chained if gap > 1 else together)
                 at = at[at + gap >= new]
+                # Sets of too different sizes can't be similar enough.
+                small, large = np.minimum(sizes[at], sizes[at + gap]), np.maximum(sizes[at], sizes[at + gap])
+                at = at[small >= (similarity - 1e-9) * large]
                 agreed = (values[at] == values[at + gap]).sum(1)
                 at, agreed = at[agreed >= least], agreed[agreed >= least]
                 a, b = ids[at], ids[at + gap]
                 pairs.append((np.minimum(a, b), np.maximum(a, b), agreed))
             a, b, agreed = (np.concatenate(x) for x in zip(*pairs, strict=True))
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agreed, pa.int32())], ["a", "b", "agreed"])
-            before = ids[-NEAR:], keys[-NEAR:]
+            before = ids[-NEAR:], keys[-NEAR:], sizes[-NEAR:]
 
     return compare
 
@@ -121,7 +125,7 @@ def _neighbours(similarity: float):
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float, path: str) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     spark, percent = pairs.sparkSession, round(100 * similarity)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("class"))
+    ends = pairs.select(F.col("a").alias("class")).union(pairs.select("b"))
     wanted = bit_filter(ends, "class")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,13 +182,13 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     classes = filled.groupBy("one", "two").agg(F.min("row").alias("class"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    signed = filled.select(F.col("row").alias("class"), "signature").join(classes.select("class"), "class", "left_semi")
+    signed = filled.select(F.col("row").alias("class"), "n_shingles", "signature").join(classes.select("class"), "class", "left_semi")
     width = 2 * VALUES // ORDERS
     turned = [
         F.concat(F.lit(bytes([i])), F.substring("signature", i * width + 1, 2 * VALUES), F.substring("signature", 1, i * width))
         for i in range(ORDERS)
     ]
-    forest = signed.select("class", F.explode(F.array(*turned)).alias("key")).repartitionByRange("key").sortWithinPartitions("key")
+    forest = signed.select("class", "n_shingles", F.explode(F.array(*turned)).alias("key")).repartitionByRange("key").sortWithinPartitions("key")
     found = forest.mapInArrow(_neighbours(similarity), "a long, b long, agreed int")
     found.groupBy("a", "b").agg(F.max("agreed").alias("agreed")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
@@ -192,6 +196,8 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     # The best candidate of each text comes first; what that leaves apart is tried with all others.
     full = filled.select(F.col("row").alias("class"), "shingles")
     best = candidates.groupBy("b").agg(F.max_by("a", F.struct("agreed", "a")).alias("a"))
+    best.write.parquet(f"{folder}/best")
+    best = spark.read.parquet(f"{folder}/best")
     links = _confirmed(best, full, similarity, f"{folder}/links")
     labels = _groups(links)
     of_a, of_b = (labels.select(F.col("class").alias(x), F.col("label").alias(f"{x}_label")) for x in "ab")
