@@ -193,20 +193,27 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     found.groupBy("a", "b").agg(F.max("agreed").alias("agreed")).write.parquet(f"{folder}/candidates")
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    # The best candidate of each text comes first; what that leaves apart is tried with all others.
+    # Each text's first likely candidate comes first, which joins groups in few steps; what that leaves apart is
+    # tried with all others.
     full = filled.select(F.col("row").alias("class"), "shingles")
-    best = candidates.groupBy("b").agg(F.max_by("a", F.struct("agreed", "a")).alias("a"))
+    likely = F.col("agreed") >= VALUES * (0.05 + similarity)
+    best = candidates.groupBy("b").agg(F.max_by("a", F.struct(likely, -F.col("a"))).alias("a"))
     best.write.parquet(f"{folder}/best")
     best = spark.read.parquet(f"{folder}/best")
     links = _confirmed(best, full, similarity, f"{folder}/links")
     labels = _groups(links)
     of_a, of_b = (labels.select(F.col("class").alias(x), F.col("label").alias(f"{x}_label")) for x in "ab")
     apart = candidates.join(of_a, "a", "left").join(of_b, "b", "left")
-    apart = apart.filter(F.coalesce("a_label", "a") != F.coalesce("b_label", "b")).join(best, ["a", "b"], "left_anti")
-    apart.select("a", "b").write.parquet(f"{folder}/apart")
-    more = _confirmed(spark.read.parquet(f"{folder}/apart"), full, similarity, f"{folder}/more")
-    if not more.isEmpty():
-        labels = _groups(links.union(more))
+    apart = apart.withColumns({"a_label": F.coalesce("a_label", "a"), "b_label": F.coalesce("b_label", "b")})
+    apart.filter("a_label != b_label").join(best, ["a", "b"], "left_anti").write.parquet(f"{folder}/apart")
+    apart = spark.read.parquet(f"{folder}/apart")
+    more = _confirmed(apart, full, similarity, f"{folder}/more")
+    if not more.isEmpty():  # links between whole groups
+        between = more.join(apart, ["a", "b"]).select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct()
+        joined = _groups(between).select(F.col("class").alias("old"), F.col("label").alias("new"))
+        alone = joined.select(F.col("old").alias("class"), F.col("old").alias("label"))
+        labels = labels.union(alone).distinct().join(joined, F.col("label") == F.col("old"), "left")
+        labels = labels.select("class", F.coalesce("new", "label").alias("label"))
 
     own = filled.select("row", "doc_id", "key", "n_shingles", "one", "two").join(classes, ["one", "two"]).join(labels, "class", "left")
     named = own.select("row", "doc_id", "key", "n_shingles", F.coalesce("label", "class").alias("label"))
