@@ -23,7 +23,15 @@ EMAIL_PATTERN = r"(?d)^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
 
 
 def _capitalize_piece(piece: Column) -> Column:
-    return F.concat(F.upper(F.left(piece, F.lit(1))), F.lower(F.substring(piece, 2, 1 << 30)))
+    """First character upper-cased and the rest lower-cased, each to one character.
+
+    A letter whose upper case is longer, such as sharp s, stays as it is, and
+    capital sigma and dotted I have one lower case wherever they stand.
+    """
+    first = F.left(piece, F.lit(1))
+    upper = F.when(F.length(F.upper(first)) == 1, F.upper(first)).otherwise(first)
+    rest = F.substring(piece, F.lit(2), F.length(piece))
+    return F.concat(upper, F.lower(F.translate(rest, "\u0130\u03a3", "i\u03c3")))
 
 
 def _case_runs(c: Column, runs: str, starts_word: str) -> Column:

@@ -229,7 +229,7 @@ def load_calendar(spark: SparkSession, clean_orders: DataFrame, path: str) -> Da
     An already populated calendar is left unchanged, since its ids key the
     fact; rebuild the calendar and the fact together to extend it.
     """
-    if not wh.exists(spark, f"{path}/_SUCCESS"):
+    if not wh.exists(spark, f"{path}/_SUCCESS") or spark.read.parquet(path).isEmpty():
         calendar_from_orders(clean_orders).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -300,7 +300,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, partitions: int
 
 def order_surrogate_key(clean_orders: DataFrame) -> DataFrame:
     """pedido_id 1..N over cleaned orders by created_at text, user_id, order_id, ingested_at."""
-    return number_rows(clean_orders, SERIAL_ORDER, "pedido_id").select(
+    return number_rows(clean_orders.select(*SERIAL_ORDER), SERIAL_ORDER, "pedido_id").select(
         "pedido_id", "order_id", "ingested_at"
     )
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.times import parse_minute_time
 from vitrine.operators import cleaning, identity, orders, quality, reports, sketches, staging, star, versions
 from vitrine.plans import delivery, etl, history, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
@@ -224,6 +225,12 @@ def _build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return star.build_order_fact(_clean_orders(spark, folder))
 
 
+def _unnumbered_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact's own columns for reports, which need neither its serial key nor the sort behind it."""
+    created = parse_minute_time("created_at").alias("created_at")
+    return _clean_orders(spark, folder).select("user_id", created, "total", "payment_method", "shipping_status")
+
+
 def conform_users(spark: SparkSession, folder: str) -> DataFrame:
     """The user dimension, loaded as dim_usuarios; rejected rows go to a rejects table."""
     run = new_run_dir(spark, "dimensions")
@@ -265,12 +272,12 @@ def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
         _conform_users(spark, folder),
         _conform_products(spark, folder),
         calendar,
-        star.build_order_fact(clean, calendar, days),
+        clean,  # the fact has a row for each cleaned order
     )
 
 
 def top_users_by_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_users_by_orders(_conform_users(spark, folder), _build_order_fact(spark, folder))
+    return reports.top_users_by_orders(_conform_users(spark, folder), _unnumbered_fact(spark, folder))
 
 
 def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,11 +291,11 @@ def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_orders_by_status(_build_order_fact(spark, folder))
+    return reports.fact_orders_by_status(_unnumbered_fact(spark, folder))
 
 
 def fact_revenue_by_payment(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.fact_revenue_by_payment(_build_order_fact(spark, folder))
+    return reports.fact_revenue_by_payment(_unnumbered_fact(spark, folder))
 
 
 # Quality checks.

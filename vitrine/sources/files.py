@@ -66,11 +66,11 @@ def file_contents(lines: DataFrame) -> DataFrame:
     """(file_name, content, n_lines): each file's lines in order, each ending in '\\n'.
 
     A file is one value, so its lines are gathered into one row; files are
-    spread over tasks by name.
+    spread over tasks by name. A NULL line counts as an empty one.
     """
     ordered = F.array_sort(F.collect_list(F.struct("line_no", "line")))
     return lines.groupBy("file_name").agg(
-        F.array_join(F.transform(ordered, lambda r: F.concat(r["line"], F.lit("\n"))), "").alias("content"),
+        F.array_join(F.transform(ordered, lambda r: F.concat(F.coalesce(r["line"], F.lit("")), F.lit("\n"))), "").alias("content"),
         F.count(F.lit(1)).alias("n_lines"),
     )
 
@@ -102,7 +102,7 @@ def lake_scan(spark: SparkSession, lake_root: str) -> DataFrame:
 
     Each file is read whole; only the lake's own file folders are listed.
     """
-    files = spark.read.schema(LAKE_SCHEMA).text(lake_root, wholetext=True)
+    files = spark.read.schema(LAKE_SCHEMA).option("basePath", lake_root).text(f"{lake_root}/file_name=*", wholetext=True)
     return files.select(
         "file_name",
         F.col("value").alias("content"),

@@ -71,6 +71,9 @@ def _typed(value: Column, dtype: T.DataType) -> tuple[Column, Column]:
     if isinstance(dtype, T.StringType):
         return value, F.lit(True)
     converted = value.try_cast(dtype)
+    if isinstance(dtype, T.DecimalType):  # a value that would be rounded does not fit
+        exact = value.try_cast(T.DecimalType(38, 18))
+        converted = F.when(converted == exact, converted)
     return converted, value.isNull() | converted.isNotNull()
 
 
