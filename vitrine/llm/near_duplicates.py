@@ -6,9 +6,10 @@ in an order share the longest prefixes, so they are the candidates: crowded
 regions compare at greater depth than sparse ones without any set depth.
 Candidates are confirmed on the full sets, and confirmed links make the groups.
 
-Copies of one set count once until the end. Long chains of very similar
-neighbours need only the links along the chain, so a large group of copies
-costs as much as its number of texts.
+Copies of one set count once until the end. A first round links direct
+neighbours in a few orders, which joins most of each group at the cost of one
+or two pairs a text. The second round compares wider neighbourhoods in all
+orders, but only texts that are still in different groups.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import LOWERED, bit_filter, keyed, map_batches, row_key, split_texts, window_hashes, word_hashes
+from vitrine.llm.words import LOWERED, bit_filter, keyed, map_batches, row_key, slices, split_texts, window_hashes, word_hashes
 from vitrine.operators.identity import connected_labels
 from vitrine.session import new_run_dir
 
 VALUES, ORDERS = 64, 16
-#: Neighbours on either side that are compared in each order, beside chains.
-NEAR = 12
+#: Each round's number of orders, and of neighbours on either side that are compared in each.
+ROUNDS = ((4, 2), (ORDERS, 12))
 #: Values that a pair must share at the start of an order.
 LEAST_PREFIX = 2
 _RANDOM = np.random.default_rng(7)
@@ -76,84 +77,107 @@ def _scan(size: int):
             "one": pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
             "two": pa.array(np.array([((s ^ (s >> np.uint64(31))) * mixed).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
             "signature": pa.array(signatures, pa.binary()),
-            "shingles": pa.array([s.tobytes() for s in sets], pa.binary()),
         }
 
     return scan
 
 
-def _neighbours(similarity: float):
+def _neighbours(near: int, similarity: float):
     """Candidates among rows sorted by order; a pair must agree on about ``similarity`` of all values."""
     least = similarity * VALUES - 4 * (similarity * (1 - similarity) * VALUES) ** 0.5
-    alike = VALUES * (1 + similarity) / 2
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
-            ids = batch.column("class").to_numpy()
+            ids, groups, sizes = (batch.column(c).to_numpy() for c in ("class", "label", "n_shingles"))
             keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(len(ids), -1)
-            sizes = batch.column("n_shingles").to_numpy()
             new = len(before[0]) if before else 0
             if before:
-                ids, keys, sizes = (np.concatenate(x) for x in zip(before, (ids, keys, sizes), strict=True))
+                ids, groups, sizes, keys = (np.concatenate(x) for x in zip(before, (ids, groups, sizes, keys), strict=True))
             tree, values = keys[:, 0], np.ascontiguousarray(keys[:, 1:]).view(np.uint16)
+            place = np.ascontiguousarray(keys[:, :8]).view(">i8")[:, 0].astype(np.int64)
             same = (tree[1:] == tree[:-1]) & (values[1:, :LEAST_PREFIX] == values[:-1, :LEAST_PREFIX]).all(1)
-            shared = np.zeros(len(same), int)
-            shared[same] = (values[1:][same] == values[:-1][same]).sum(1)
-            chained, together = shared >= alike, same
-            pairs = []
-            for gap in range(1, NEAR + 1):
-                if gap > 1:  # both ends in one region, and not linked along a chain of very similar texts
+            together, pairs = same, []
+            for gap in range(1, near + 1):
+                if gap > 1:
                     together = together[:-1] & same[gap - 1 :]
-                    chained = chained[:-1] & (shared >= alike)[gap - 1 :]
-                at = np.flatnonzero(together & ~chained if gap > 1 else together)
+                at = np.flatnonzero(together & (groups[gap:] != groups[:-gap])) if len(ids) > gap else np.array([], int)
                 at = at[at + gap >= new]
                 # Sets of too different sizes can't be similar enough.
                 small, large = np.minimum(sizes[at], sizes[at + gap]), np.maximum(sizes[at], sizes[at + gap])
                 at = at[small >= (similarity - 1e-9) * large]
-                agreed = (values[at] == values[at + gap]).sum(1)
-                at, agreed = at[agreed >= least], agreed[agreed >= least]
-                a, b = ids[at], ids[at + gap]
-                pairs.append((np.minimum(a, b), np.maximum(a, b), agreed))
-            a, b, agreed = (np.concatenate(x) for x in zip(*pairs, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(agreed, pa.int32())], ["a", "b", "agreed"])
-            before = ids[-NEAR:], keys[-NEAR:], sizes[-NEAR:]
+                at = at[(values[at] == values[at + gap]).sum(1) >= least]
+                first, second = np.where(ids[at] < ids[at + gap], (at, at + gap), (at + gap, at))
+                pairs.append((ids[first], ids[second], groups[first], groups[second], place[at]))
+            columns = [pa.array(np.concatenate(x)) for x in zip(*pairs, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_label", "b_label", "place"])
+            before = ids[-near:], groups[-near:], sizes[-near:], keys[-near:]
 
     return compare
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float, path: str) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    spark, percent = pairs.sparkSession, round(100 * similarity)
-    ends = pairs.select(F.col("a").alias("class")).union(pairs.select("b"))
-    wanted = bit_filter(ends, "class")
+def _candidates(signed: DataFrame, orders: int, near: int, similarity: float) -> DataFrame:
+    """Pairs of neighbours (a, b) from different groups, and a place in an order where they meet."""
+    width = 2 * VALUES // ORDERS
+    turned = [
+        F.concat(F.lit(bytes([i])), F.substring("signature", i * width + 1, 2 * VALUES), F.substring("signature", 1, i * width))
+        for i in range(orders)
+    ]
+    forest = signed.select("class", "label", "n_shingles", F.explode(F.array(*turned)).alias("key"))
+    forest = forest.repartitionByRange("key").sortWithinPartitions("key")
+    found = forest.mapInArrow(_neighbours(near, similarity), "a long, b long, a_label long, b_label long, place long")
+    return found.groupBy("a", "b", "a_label", "b_label").agg(F.min("place").alias("place"))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """Links between the groups of those pairs whose full sets are similar enough."""
+    percent = round(100 * similarity)
+    wanted = bit_filter(pairs.select(F.explode(F.array("a", "b")).alias("class")), "class")
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(wanted(batch.column("class").to_numpy())))
 
-    few = sets.mapInArrow(needed, "class long, shingles binary")
+    # Texts compress well and their sets don't, so texts move and sets are made again.
+    few = texts.mapInArrow(needed, "class long, text string").dropDuplicates(["class"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for batch in slices(batches, "y"):
+            _, once, which = np.unique(batch.column("a").to_numpy(), return_index=True, return_inverse=True)
+            first, keep = shingle_sets(batch.column("x").take(pa.array(once)), size), []
+            for x, y in zip(which, shingle_sets(batch.column("y"), size), strict=True):
+                both = len(np.intersect1d(first[x], y, assume_unique=True))
+                keep.append(100 * both >= percent * (len(first[x]) + len(y) - both))
+            yield batch.select(["a_label", "b_label", "place"]).filter(pa.array(keep, pa.bool_()))
+
+    joined = pairs.join(few.select(F.col("class").alias("a"), F.col("text").alias("x")), "a")
+    joined = joined.join(few.select(F.col("class").alias("b"), F.col("text").alias("y")), "b")
+    return joined.select("a", "a_label", "b_label", "place", "x", "y").mapInArrow(compare, "a_label long, b_label long, place long")
 
-    first = few.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
-    second = few.select(F.col("class").alias("b"), F.col("shingles").alias("y"))
-    joined = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "x", "y")
-    joined.mapInArrow(compare, "a long, b long").write.parquet(path)
-    return spark.read.parquet(path)
+
+def _shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link whatever a batch's links connect straight to its smallest member, so that chains become short."""
+    for batch in batches:
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while (up := above.setdefault(x, x)) != x:
+                above[x] = x = above[up]
+            return x
+
+        for a, b in zip(batch.column("a_label").to_pylist(), batch.column("b_label").to_pylist(), strict=True):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+        members = [x for x in above if top(x) != x]
+        yield pa.RecordBatch.from_arrays([pa.array([top(x) for x in members], pa.int64()), pa.array(members, pa.int64())], ["a", "b"])
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    """(class, label) for classes with a link: the smallest class that links reach."""
-    ends = links.select(F.explode(F.array("a", "b")).alias("user_id"), F.struct("a", "b").alias("ident"))
-    return connected_labels(ends).withColumnRenamed("user_id", "class")
+    """(old, new) for labels with a link: the smallest label that links reach."""
+    near = links.repartitionByRange("place").sortWithinPartitions("place").select("a_label", "b_label")
+    short = near.mapInArrow(_shorten, "a long, b long")
+    ends = short.select(F.explode(F.array("a", "b")).alias("user_id"), F.struct("a").alias("ident")).distinct()
+    return connected_labels(ends).select(F.col("user_id").alias("old"), F.col("label").alias("new"))
 
 
 def drop_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -174,49 +198,28 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     rows = keyed(docs).withColumn("key", row_key()).withColumn("row", F.monotonically_increasing_id())
-    schema = "row long, doc_id long, key long, n_shingles long, one long, two long, signature binary, shingles binary"
+    schema = "row long, doc_id long, key long, n_shingles long, one long, two long, signature binary"
     map_batches(rows, _scan(size), schema).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     filled = sets.filter("n_shingles > 0")
-    classes = filled.groupBy("one", "two").agg(F.min("row").alias("class"))
-    classes.write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
-    signed = filled.select(F.col("row").alias("class"), "n_shingles", "signature").join(classes.select("class"), "class", "left_semi")
-    width = 2 * VALUES // ORDERS
-    turned = [
-        F.concat(F.lit(bytes([i])), F.substring("signature", i * width + 1, 2 * VALUES), F.substring("signature", 1, i * width))
-        for i in range(ORDERS)
-    ]
-    forest = signed.select("class", "n_shingles", F.explode(F.array(*turned)).alias("key")).repartitionByRange("key").sortWithinPartitions("key")
-    found = forest.mapInArrow(_neighbours(similarity), "a long, b long, agreed int")
-    found.groupBy("a", "b").agg(F.max("agreed").alias("agreed")).write.parquet(f"{folder}/candidates")
-    candidates = spark.read.parquet(f"{folder}/candidates")
-
-    # Each text's first likely candidate comes first, which joins groups in few steps; what that leaves apart is
-    # tried with all others.
-    full = filled.select(F.col("row").alias("class"), "shingles")
-    likely = F.col("agreed") >= VALUES * (0.05 + similarity)
-    best = candidates.groupBy("b").agg(F.max_by("a", F.struct(likely, -F.col("a"))).alias("a"))
-    best.write.parquet(f"{folder}/best")
-    best = spark.read.parquet(f"{folder}/best")
-    links = _confirmed(best, full, similarity, f"{folder}/links")
-    labels = _groups(links)
-    of_a, of_b = (labels.select(F.col("class").alias(x), F.col("label").alias(f"{x}_label")) for x in "ab")
-    apart = candidates.join(of_a, "a", "left").join(of_b, "b", "left")
-    apart = apart.withColumns({"a_label": F.coalesce("a_label", "a"), "b_label": F.coalesce("b_label", "b")})
-    apart.filter("a_label != b_label").join(best, ["a", "b"], "left_anti").write.parquet(f"{folder}/apart")
-    apart = spark.read.parquet(f"{folder}/apart")
-    more = _confirmed(apart, full, similarity, f"{folder}/more")
-    if not more.isEmpty():  # links between whole groups
-        between = more.join(apart, ["a", "b"]).select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct()
-        joined = _groups(between).select(F.col("class").alias("old"), F.col("label").alias("new"))
-        alone = joined.select(F.col("old").alias("class"), F.col("old").alias("label"))
-        labels = labels.union(alone).distinct().join(joined, F.col("label") == F.col("old"), "left")
-        labels = labels.select("class", F.coalesce("new", "label").alias("label"))
-
-    own = filled.select("row", "doc_id", "key", "n_shingles", "one", "two").join(classes, ["one", "two"]).join(labels, "class", "left")
-    named = own.select("row", "doc_id", "key", "n_shingles", F.coalesce("label", "class").alias("label"))
+    texts = keyed(docs).select(row_key("class"), "text")
+    # One text stands for all with the same set; at first it is a group of its own.
+    of_class = (F.min_by(c, "key").alias(c) for c in ("n_shingles", "signature"))
+    classes = saved(filled.groupBy("one", "two").agg(F.min("key").alias("class"), *of_class), "classes")
+    labels = classes.select("class", F.col("class").alias("label"))
+    for number, (orders, near) in enumerate(ROUNDS):
+        pairs = saved(_candidates(classes.join(labels, "class"), orders, near, similarity), f"pairs-{number}")
+        links = saved(_confirmed(pairs, texts, size, similarity), f"links-{number}")
+        joined = labels.join(_groups(links), F.col("label") == F.col("old"), "left")
+        labels = saved(joined.select("class", F.coalesce("new", "label").alias("label")), f"labels-{number}")
+
+    own = filled.select("row", "doc_id", "key", "n_shingles", "one", "two").join(classes.select("one", "two", "class").join(labels, "class"), ["one", "two"])
+    named = own.select("row", "doc_id", "key", "n_shingles", "label")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     firsts = named.groupBy("label").agg(F.min("doc_id").alias("component_id"), F.min_by("row", order).alias("first"))
     grouped = named.join(firsts, "label").select("doc_id", "n_shingles", "component_id", (F.col("row") == F.col("first")).alias("kept"), "key")
