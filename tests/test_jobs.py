@@ -175,12 +175,12 @@ def test_load_warehouse_rerun_leaves_tables_unchanged(spark, small_dir, scratch)
 
 
 def test_load_warehouse_refuses_bad_tables(spark, small_dir, scratch, monkeypatch):
-    real = star.calendar_range
+    real = star.calendar_from_orders
 
     def broken(*args, **kwargs):
         return real(*args, **kwargs).withColumn("trimestre", F.lit(5))
 
-    monkeypatch.setattr(star, "calendar_range", broken)
+    monkeypatch.setattr(star, "calendar_from_orders", broken)
     with pytest.raises(warehouse.LoadCheckFailed):
         warehouse.load_warehouse(spark, small_dir, scratch)
 
@@ -204,18 +204,40 @@ def test_upsert_law_holds_for_any_cutoff(spark, small_dir, scratch):
         assert sorted(map(tuple, got.collect()), key=repr) == want
 
 
-def test_daily_refresh_restart_and_repeat(spark, small_dir, scratch):
+def test_daily_refresh_restart_and_repeat(spark, small_dir, scratch, monkeypatch):
     orders = t.orders(spark, small_dir)
-    whole = incremental.daily_order_refresh(spark, orders, f"{scratch}/whole", days_per_commit=200)
+    days = incremental.ingestion_days(orders)[:4]
+    orders = orders.filter(F.to_date("ingested_at") <= days[-1])
+    whole = incremental.daily_order_refresh(spark, orders, f"{scratch}/whole")
     want = sorted(map(tuple, whole.collect()), key=repr)
-    root = f"{scratch}/stopped"
-    incremental.daily_order_refresh(spark, orders, root, days_per_commit=200, stop_after=1)
-    resumed = incremental.daily_order_refresh(spark, orders, root, days_per_commit=200)
+    root, refresh = f"{scratch}/stopped", incremental.refresh_days
+
+    def failing(spark, orders, root, some):
+        if days[2] in some:
+            raise RuntimeError("stopped")
+        refresh(spark, orders, root, some)
+
+    monkeypatch.setattr(incremental, "refresh_days", failing)
+    with pytest.raises(RuntimeError):
+        incremental.daily_order_refresh(spark, orders, root)
+    assert incremental.finished_days(spark, root) == set(days[:2])
+    monkeypatch.undo()
+    resumed = incremental.daily_order_refresh(spark, orders, root)
     assert sorted(map(tuple, resumed.collect()), key=repr) == want
-    first_days = sorted(incremental.finished_days(spark, root))[:3]
-    incremental.refresh_days(spark, orders, root, first_days)
-    repeated = wh.read_table(spark, root, "orders")
-    assert sorted(map(tuple, repeated.collect()), key=repr) == want
+    incremental.refresh_days(spark, orders, root, days[:3])
+    assert sorted(map(tuple, wh.read_table(spark, root, "orders").collect()), key=repr) == want
+
+
+def test_missing_columns_are_refused(spark, small_dir, scratch):
+    t.users(spark, small_dir).withColumnRenamed("email", "mail").write.parquet(f"{scratch}/user_raw.parquet")
+    with pytest.raises(ValueError, match="email"):
+        t.users(spark, scratch)
+
+
+def test_calendar_reaches_past_the_last_year(spark):
+    # A made-up order on the last day that four-digit years can name.
+    orders = spark.createDataFrame([("9999-12-31 10:00",)], "created_at string")
+    assert star.calendar_from_orders(orders).count() == 61
 
 
 def test_surrogate_key_does_not_depend_on_partitioning(spark, small_dir):

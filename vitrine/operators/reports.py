@@ -141,48 +141,52 @@ def avg_ticket_by_customer(orders: DataFrame, users: DataFrame) -> DataFrame:
 # Reports over the order mart.
 
 
-def rpt_monthly_orders(fct: DataFrame) -> DataFrame:
-    """Monthly orders, revenue, mean value and distinct buyers; bad times one NULL month."""
-    return (
-        fct.groupBy(month_start(parse_minute_time("order_date")).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("order_total").alias("total_revenue"),
-            F.avg("order_total").cast(MONEY_AVG).alias("avg_order_value"),
-            F.count_distinct("user_id").alias("unique_customers"),
-        )
-        .orderBy(F.asc_nulls_last("month"))
+def _order_sums(orders: DataFrame, group: Column, name: str, users: DataFrame | None) -> DataFrame:
+    """Orders, revenue, mean, buyers and paid orders per ``group``.
+
+    ``orders`` is the order mart or, with ``users``, the staged orders before
+    their join with that user mart. Orders are added up per group and buyer
+    first, so a heavy buyer joins as one row; a buyer with several user rows
+    counts once for each, as in the mart.
+    """
+    paid = F.coalesce("is_paid", F.lit(False))
+    sums = orders.groupBy(group.alias(name), "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("order_total").alias("s"),
+        F.count_if(paid).alias("paid_n"),
+        F.sum(F.when(paid, F.col("order_total")).otherwise(F.lit(0).cast("decimal(10,2)"))).alias("paid_s"),
+    )
+    copies = F.lit(1).cast("bigint")
+    if users is not None:
+        sums = sums.join(users.groupBy("user_id").agg(F.count(F.lit(1)).alias("copies")), "user_id", "left")
+        copies = F.coalesce("copies", F.lit(1))
+    orders_n, revenue = F.sum(F.col("n") * copies), F.sum(F.col("s") * copies).cast(MONEY_SUM)
+    return sums.groupBy(name).agg(
+        orders_n.alias("total_orders"),
+        revenue.alias("total_revenue"),
+        exact_mean(revenue, orders_n).alias("avg_order_value"),
+        F.count("user_id").alias("unique_customers"),
+        F.sum(F.col("paid_n") * copies).alias("paid_orders"),
+        F.sum(F.col("paid_s") * copies).cast(MONEY_SUM).alias("paid_revenue"),
     )
 
 
-def rpt_payment_revenue(fct: DataFrame) -> DataFrame:
+def rpt_monthly_orders(orders: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """Monthly orders, revenue, mean value and distinct buyers; bad times one NULL month."""
+    sums = _order_sums(orders, month_start(parse_minute_time("order_date")), "month", users)
+    return sums.drop("paid_orders", "paid_revenue").orderBy(F.asc_nulls_last("month"))
+
+
+def rpt_payment_revenue(orders: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per payment method: orders, revenue, mean, and count and revenue of paid orders."""
-    paid_total = F.when(F.col("is_paid"), F.col("order_total")).otherwise(F.lit(0).cast("decimal(10,2)"))
-    return (
-        fct.groupBy("payment_method")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("order_total").alias("total_revenue"),
-            F.avg("order_total").cast(MONEY_AVG).alias("avg_order_value"),
-            F.count_if(F.col("is_paid")).alias("paid_orders"),
-            F.sum(paid_total).alias("paid_revenue"),
-        )
-        .orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_first("payment_method"))
-    )
+    sums = _order_sums(orders, F.col("payment_method"), "payment_method", users).drop("unique_customers")
+    return sums.orderBy(F.desc_nulls_first("total_revenue"), F.asc_nulls_first("payment_method"))
 
 
-def rpt_shipping_status(fct: DataFrame) -> DataFrame:
+def rpt_shipping_status(orders: DataFrame, users: DataFrame | None = None) -> DataFrame:
     """Per shipping status: orders, revenue, mean value and distinct buyers."""
-    return (
-        fct.groupBy("shipping_status")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.sum("order_total").alias("total_revenue"),
-            F.avg("order_total").cast(MONEY_AVG).alias("avg_order_value"),
-            F.count_distinct("user_id").alias("unique_customers"),
-        )
-        .orderBy(F.desc("total_orders"), F.asc_nulls_first("shipping_status"))
-    )
+    sums = _order_sums(orders, F.col("shipping_status"), "shipping_status", users)
+    return sums.drop("paid_orders", "paid_revenue").orderBy(F.desc("total_orders"), F.asc_nulls_first("shipping_status"))
 
 
 # Reports over the star schema.

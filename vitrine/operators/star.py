@@ -27,9 +27,6 @@ from vitrine.operators.versions import latest_by
 from vitrine.session import cut_lineage
 from vitrine.sources import warehouse as wh
 
-# Calendar rows broadcast to every task only up to this many days.
-CALENDAR_BROADCAST_DAYS = 200_000
-
 # Portuguese day names, Sunday first, and month names, January first.
 PT_DAY_NAMES = (
     "Domingo",
@@ -154,10 +151,10 @@ def conform_products(clean_products: DataFrame) -> DataFrame:
 # Calendar.
 
 
-def order_date_span(clean_orders: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """Earliest and latest valid order date (one aggregate row to the driver)."""
-    d = F.to_date(parse_minute_time("created_at"))
-    row = clean_orders.agg(F.min(d).alias("lo"), F.max(d).alias("hi")).first()
+def order_day_span(clean_orders: DataFrame) -> tuple[int | None, int | None]:
+    """Earliest and latest valid order date as days since 1970 (one aggregate row)."""
+    day = F.unix_date(F.to_date(parse_minute_time("created_at")))
+    row = clean_orders.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
     return row["lo"], row["hi"]
 
 
@@ -175,16 +172,17 @@ def calendar_range(
     numbers the days from 1.
     """
     if start is None or end is None:
-        n = 0
-        start = dt.date(1970, 1, 1)
-    else:
-        start = dt.date.fromisoformat(str(start))
-        end = dt.date.fromisoformat(str(end))
-        n = max((end - start).days + 1, 0)
+        return _calendar_days(spark, 0, 0, names, holidays)
+    first, last = ((dt.date.fromisoformat(str(d)) - dt.date(1970, 1, 1)).days for d in (start, end))
+    return _calendar_days(spark, first, last - first + 1, names, holidays)
+
+
+def _calendar_days(spark: SparkSession, first: int, n: int, names: str = "en", holidays: Iterable[str] = ()) -> DataFrame:
+    """``n`` calendar days from day number ``first``; numbers also reach past the year 9999."""
+    n = max(n, 0)
     parts = max(1, min(64, n // 50_000 + 1))
-    data = F.date_add(F.lit(start), F.col("id").cast("int"))
     days = spark.range(0, n, 1, parts).select(
-        (F.col("id") + 1).alias("tempo_id"), data.alias("data")
+        (F.col("id") + 1).alias("tempo_id"), F.date_from_unix_date((F.col("id") + first).cast("int")).alias("data")
     )
     d = F.col("data")
     if names == "pt":
@@ -208,19 +206,12 @@ def calendar_range(
     )
 
 
-def calendar_with_size(clean_orders: DataFrame, margin_days: int = 30) -> tuple[DataFrame, int]:
-    """The orders' English calendar and its row count (known without a job)."""
-    lo, hi = order_date_span(clean_orders)
-    spark = clean_orders.sparkSession
-    if lo is None:
-        return calendar_range(spark, None, None), 0
-    pad = dt.timedelta(days=margin_days)
-    return calendar_range(spark, lo - pad, hi + pad), (hi - lo).days + 1 + 2 * margin_days
-
-
 def calendar_from_orders(clean_orders: DataFrame, margin_days: int = 30) -> DataFrame:
     """English calendar from ``margin_days`` before the first order to after the last."""
-    return calendar_with_size(clean_orders, margin_days)[0]
+    lo, hi = order_day_span(clean_orders)
+    if lo is None:
+        return _calendar_days(clean_orders.sparkSession, 0, 0)
+    return _calendar_days(clean_orders.sparkSession, lo - margin_days, hi - lo + 1 + 2 * margin_days)
 
 
 def load_calendar(spark: SparkSession, clean_orders: DataFrame, path: str) -> DataFrame:
@@ -239,28 +230,17 @@ def calendar_holidays(spark: SparkSession, year: int) -> DataFrame:
     return calendar_range(spark, dt.date(year, 1, 1), dt.date(year, 12, 31), "pt", BR_HOLIDAYS)
 
 
-def _calendar_side(calendar: DataFrame, days: int | None) -> DataFrame:
+def attach_date_key(clean_orders: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add ``tempo_id``: the calendar key of the order's creation date, else NULL."""
     keys = calendar.select(F.col("data").alias("_day"), "tempo_id")
-    if days is not None and days <= CALENDAR_BROADCAST_DAYS:
-        return F.broadcast(keys)
-    return keys
-
-
-def attach_date_key(clean_orders: DataFrame, calendar: DataFrame, days: int | None = None) -> DataFrame:
-    """Add ``tempo_id``: the calendar key of the order's creation date, else NULL.
-
-    ``days`` is the calendar's known row count; the calendar is broadcast
-    only when it is given and within the bound.
-    """
-    day = F.to_date(parse_minute_time("created_at"))
-    with_day = clean_orders.withColumn("_day", day)
-    return with_day.join(_calendar_side(calendar, days), "_day", "left").drop("_day")
+    with_day = clean_orders.withColumn("_day", F.to_date(parse_minute_time("created_at")))
+    return with_day.join(keys, "_day", "left").drop("_day")
 
 
 def date_key_lookup(clean_orders: DataFrame, margin_days: int = 30) -> DataFrame:
     """order_id, ingested_at and tempo_id for every cleaned order row."""
-    calendar, days = calendar_with_size(clean_orders, margin_days)
-    return attach_date_key(clean_orders, calendar, days).select("order_id", "ingested_at", "tempo_id")
+    calendar = calendar_from_orders(clean_orders, margin_days)
+    return attach_date_key(clean_orders, calendar).select("order_id", "ingested_at", "tempo_id")
 
 
 # Serial key.
@@ -305,7 +285,7 @@ def order_surrogate_key(clean_orders: DataFrame) -> DataFrame:
     )
 
 
-def build_order_fact(clean_orders: DataFrame, calendar: DataFrame | None = None, calendar_days: int | None = None) -> DataFrame:
+def build_order_fact(clean_orders: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """The order fact in its loaded form.
 
     Serial ``pedido_id``, ``tempo_id`` from the calendar, ``product_id`` NULL,
@@ -313,8 +293,8 @@ def build_order_fact(clean_orders: DataFrame, calendar: DataFrame | None = None,
     the one spanning the orders (30-day margin) is generated.
     """
     if calendar is None:
-        calendar, calendar_days = calendar_with_size(clean_orders)
-    keyed = attach_date_key(number_rows(clean_orders, SERIAL_ORDER, "pedido_id"), calendar, calendar_days)
+        calendar = calendar_from_orders(clean_orders)
+    keyed = attach_date_key(number_rows(clean_orders, SERIAL_ORDER, "pedido_id"), calendar)
     return keyed.select(
         "pedido_id",
         "user_id",

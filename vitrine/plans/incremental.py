@@ -8,10 +8,10 @@
   current table, in day order, recording finished days so a stopped run
   resumes at the first unfinished day and a repeated day changes nothing.
 
-Merging "latest version per order" is associative and idempotent, so
-several pending days may be merged in one commit with the same result as
-one commit per day; the commit size only trades restart granularity for
-fewer table rewrites.
+Merging "latest version per order" is associative and idempotent, so all
+pending days are merged at once, with one scan and one rewrite of the table.
+Only if that fails do the days go one by one, which keeps every day before
+the failing one.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ from vitrine.schemas import ORDER_RAW
 from vitrine.sources import warehouse as wh
 
 
+DAY_LOG = "day date, version string"
+
+
 def new_rows_after(source: DataFrame, target: DataFrame, time_col: str = "created_at") -> DataFrame:
     """Source rows whose parsed ``time_col`` is strictly after the target's latest.
 
@@ -97,7 +100,7 @@ def finished_days(spark: SparkSession, root: str) -> set[dt.date]:
     """Days recorded as merged into the current table."""
     if not wh.list_names(spark, f"{root}/days"):
         return set()
-    rows = spark.read.parquet(f"{root}/days").select("day").distinct().collect()
+    rows = spark.read.schema(DAY_LOG).parquet(f"{root}/days").select("day").distinct().collect()
     return {r["day"] for r in rows}
 
 
@@ -110,40 +113,31 @@ def ingestion_days(orders: DataFrame) -> list[dt.date]:
 def refresh_days(spark: SparkSession, orders: DataFrame, root: str, days: Sequence[dt.date]) -> None:
     """Merge the rows ingested on ``days`` into the current table and record the days."""
     current = wh.read_table(spark, root, "orders", ORDER_RAW)
-    arriving = orders.filter(F.to_date("ingested_at").isin(list(days)))
+    first, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (min(days), max(days) + dt.timedelta(days=1)))
+    arriving = orders.filter((F.col("ingested_at") >= first) & (F.col("ingested_at") < end))  # reaches the scan
+    arriving = arriving.filter(F.to_date("ingested_at").isin(list(days)))
     version = wh.publish(spark, root, {"orders": merge_latest(current, arriving)})
-    spark.createDataFrame([(d, version) for d in days], "day date, version string").coalesce(1).write.mode(
+    spark.createDataFrame([(d, version) for d in days], DAY_LOG).coalesce(1).write.mode(
         "append"
     ).parquet(f"{root}/days")
 
 
-def daily_order_refresh(
-    spark: SparkSession,
-    orders: DataFrame,
-    root: str,
-    until: dt.date | None = None,
-    days_per_commit: int = 92,
-    stop_after: int | None = None,
-) -> DataFrame:
-    """Bring the current order table under ``root`` up to date, day by day.
-
-    Unfinished ingestion days up to ``until`` are merged in ascending order,
-    ``days_per_commit`` at a time; each commit records its days. A commit
-    that fails is retried once. ``stop_after`` ends the run after that many
-    commits, as a stop would. Returns the current table.
+def daily_order_refresh(spark: SparkSession, orders: DataFrame, root: str, until: dt.date | None = None) -> DataFrame:
+    """Bring the current order table under ``root`` up to date.
+
+    Merges the unfinished ingestion days up to ``until`` and records them. If
+    that fails they are retried once each, in ascending order; the first day
+    that fails again ends the run, and the next run resumes there. Returns the
+    current table.
     """
     done = finished_days(spark, root)
     pending = [d for d in ingestion_days(orders) if d not in done and (until is None or d <= until)]
-    commits = 0
-    for i in range(0, len(pending), days_per_commit):
-        if stop_after is not None and commits >= stop_after:
-            break
-        chunk = pending[i : i + days_per_commit]
+    if pending:
         try:
-            refresh_days(spark, orders, root, chunk)
+            refresh_days(spark, orders, root, pending)
         except Exception:
-            refresh_days(spark, orders, root, chunk)
-        commits += 1
+            for day in pending:
+                refresh_days(spark, orders, root, [day])
     return wh.read_table(spark, root, "orders", ORDER_RAW)
 
 

@@ -9,8 +9,6 @@ full new version, so a rerun leaves the current tables' content unchanged.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,17 +48,14 @@ def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
         cleaning.clean_products(tables.products(spark, source))
     )
     orders = cleaning.clean_orders(tables.orders(spark, source))
-    lo, hi = star.order_date_span(orders)
-    pad = dt.timedelta(days=30)
-    calendar = star.calendar_range(spark, None if lo is None else lo - pad, None if hi is None else hi + pad)
-    days = 0 if lo is None else (hi - lo).days + 61
+    calendar = star.calendar_from_orders(orders)
 
     version = wh.new_version()
     staged = f"{root}/versions/{version}"
     wh.stage_tables(root, version, {"dim_tempo": calendar, "dim_usuarios": users, "dim_produtos": products})
     loaded_users = spark.read.parquet(f"{staged}/dim_usuarios")
     loaded_calendar = spark.read.parquet(f"{staged}/dim_tempo")
-    fact = star.build_order_fact(orders, loaded_calendar, days)
+    fact = star.build_order_fact(orders, loaded_calendar)
     known = fact.join(loaded_users.select("user_id"), "user_id", "left_semi")
     unknown = fact.join(loaded_users.select("user_id"), "user_id", "left_anti")
     wh.stage_tables(root, version, {"fato_pedidos": known.select(*FATO_PEDIDOS.fieldNames())})
@@ -84,9 +79,9 @@ def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
     violations = quality.warehouse_violations(
         loaded["dim_usuarios"], loaded["dim_produtos"], loaded["dim_tempo"], loaded["fato_pedidos"]
     )
-    found = violations.limit(20).collect()
-    if found:
-        raise LoadCheckFailed(f"staged version {version} breaks checks: {[r.asDict() for r in found]}")
+    wh.stage_tables(root, version, {"violations": violations})
+    if not spark.read.parquet(f"{staged}/violations").isEmpty():
+        raise LoadCheckFailed(f"staged version {version} breaks checks; all violations are in {staged}/violations")
     wh.commit(spark, root, version)
     return load_summary(spark, root)
 

@@ -163,16 +163,22 @@ def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _orders_and_users(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Staged orders under the order mart's column names, and the user mart to be joined."""
+    orders = staging.stg_orders(t.orders(spark, folder))
+    return orders.withColumnsRenamed({"created_at": "order_date", "total": "order_total"}), dim_users(spark, folder)
+
+
 def rpt_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rpt_monthly_orders(fct_orders(spark, folder))
+    return reports.rpt_monthly_orders(*_orders_and_users(spark, folder))
 
 
 def rpt_payment_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rpt_payment_revenue(fct_orders(spark, folder))
+    return reports.rpt_payment_revenue(*_orders_and_users(spark, folder))
 
 
 def rpt_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.rpt_shipping_status(fct_orders(spark, folder))
+    return reports.rpt_shipping_status(*_orders_and_users(spark, folder))
 
 
 # Batch-job reports and raw reports.
@@ -267,7 +273,7 @@ def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
-    calendar, days = star.calendar_with_size(clean)
+    calendar = star.calendar_from_orders(clean)
     return star.load_audit_counts(
         _conform_users(spark, folder),
         _conform_products(spark, folder),
@@ -286,8 +292,8 @@ def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
-    calendar, days = star.calendar_with_size(clean)
-    return reports.sales_by_calendar(calendar, star.build_order_fact(clean, calendar, days))
+    calendar = star.calendar_from_orders(clean)
+    return reports.sales_by_calendar(calendar, star.build_order_fact(clean, calendar))
 
 
 def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:

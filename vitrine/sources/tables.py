@@ -10,10 +10,13 @@ from vitrine.schemas import RAW_SCHEMAS
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read raw table ``name`` stored as ``<folder>/<name>.parquet``.
 
-    The schema is declared, never inferred, so a drifting file fails loudly
-    instead of silently changing types.
+    The schema is declared, so types can't change silently. A declared column
+    that the file lacks raises ``ValueError``; it would otherwise read as NULL.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    path, schema = f"{folder.rstrip('/')}/{name}.parquet", RAW_SCHEMAS[name]
+    if missing := set(schema.fieldNames()) - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks columns: {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
 
 
 def users(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,7 +134,7 @@ def monthly_orders(spark: SparkSession, out_dir: str) -> DataFrame:
 # Landed order files.
 
 
-def read_landed_files(spark: SparkSession, lake_root: str, files_per_batch: int = 1) -> DataFrame:
+def read_landed_files(spark: SparkSession, lake_root: str, files_per_batch: int = 1000) -> DataFrame:
     """Whole landed files arriving under ``lake_root``: (file_name, content)."""
     wh.make_dirs(spark, lake_root)
     return (
