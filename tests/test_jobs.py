@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrine import queries
 from vitrine.operators import identity, sketches, star
 from vitrine.plans import etl, incremental, warehouse
-from vitrine.schemas import LANDED_LINE
+from vitrine.schemas import LANDED_LINE, RAW_SCHEMAS
 from vitrine.sources import files, landed
 from vitrine.sources import tables as t
 from vitrine.sources import warehouse as wh
@@ -228,6 +228,19 @@ def test_daily_refresh_restart_and_repeat(spark, small_dir, scratch, monkeypatch
     assert sorted(map(tuple, wh.read_table(spark, root, "orders").collect()), key=repr) == want
 
 
+def test_etl_starts_from_csv_exports(spark, scratch):
+    # Made-up exports: one complete order, and one without a buyer.
+    order = {"order_id": 1, "user_id": 7, "total": "12.50", "payment_method": "pix", "created_at": "2024-05-03 10:15", "ingested_at": "2024-05-03 10:20:00"}
+    for table, filled in (("user_raw", [{"user_id": 7}]), ("product_raw", [{"product_id": 1}]), ("order_raw", [order, order | {"user_id": ""}])):
+        names = RAW_SCHEMAS[table].fieldNames()
+        lines = [",".join(names), *(",".join(str(row.get(n, "x")) for n in names) for row in filled)]
+        with open(f"{scratch}/{table}.csv", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    rows = {(r.report, r.grp): r.value for r in etl.run_etl(spark, scratch, f"{scratch}/out", csv=True).collect()}
+    assert rows["orders_by_month", "2024-05"] == 1
+    assert float(rows["revenue_by_payment", "pix"]) == 12.5
+
+
 def test_missing_columns_are_refused(spark, small_dir, scratch):
     t.users(spark, small_dir).withColumnRenamed("email", "mail").write.parquet(f"{scratch}/user_raw.parquet")
     with pytest.raises(ValueError, match="email"):

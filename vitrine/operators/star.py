@@ -314,6 +314,17 @@ def build_order_fact(clean_orders: DataFrame, calendar: DataFrame | None = None)
     )
 
 
+def order_line_fact(clean_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The fact at the grain of order lines: each line's product, buyer, date key and quantity.
+
+    Buyer and date come from the order's latest cleaned version; a line whose
+    order is unknown keeps them NULL.
+    """
+    current = latest_by(clean_orders.select("order_id", "user_id", "created_at", "ingested_at"), ["order_id"], [F.desc("ingested_at")])
+    dated = attach_date_key(current, calendar_from_orders(clean_orders))
+    return items.join(dated, "order_id", "left").select("order_id", "product_id", "user_id", "tempo_id", "quantity")
+
+
 def load_audit_counts(users: DataFrame, products: DataFrame, calendar: DataFrame, fact: DataFrame) -> DataFrame:
     """Four labelled row counts, one per warehouse table, in load order."""
     labelled = [
@@ -376,6 +387,13 @@ DATE_KEY_LOOKUP_SQL = (
     f"FROM {_CLEAN} o LEFT JOIN ({CALENDAR_FROM_ORDERS_SQL}) c ON CAST({q.ts('o.created_at')} AS DATE) = c.data"
 )
 
+ORDER_LINE_FACT_SQL = (
+    "SELECT i.order_id, i.product_id, o.user_id, c.tempo_id, i.quantity FROM order_item_raw i LEFT JOIN "
+    "(SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn "
+    f"FROM {_CLEAN}) o ON i.order_id = o.order_id AND o.rn = 1 "
+    f"LEFT JOIN ({CALENDAR_FROM_ORDERS_SQL}) c ON CAST({q.ts('o.created_at')} AS DATE) = c.data"
+)
+
 ORDER_SURROGATE_KEY_SQL = (
     "SELECT row_number() OVER (ORDER BY created_at NULLS FIRST, user_id NULLS FIRST, order_id NULLS FIRST, "
     f"ingested_at NULLS FIRST) AS pedido_id, order_id, ingested_at FROM {_CLEAN}"

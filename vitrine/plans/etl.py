@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import cleaning, reports
+from vitrine.schemas import RAW_SCHEMAS
 from vitrine.sources import tables
-from vitrine.sources.files import write_csv
+from vitrine.sources.files import read_csv, write_csv
 
 REPORTS = ("orders_by_month", "revenue_by_payment", "orders_by_status")
 
@@ -28,16 +29,21 @@ def report_rows(name: str, report: DataFrame) -> DataFrame:
     )
 
 
-def run_etl(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
+def run_etl(spark: SparkSession, source: str, out_dir: str, csv: bool = False) -> DataFrame:
     """Clean the exports in ``source``, write them and the reports under ``out_dir``.
 
     Writes ``processed/{users,products,orders}`` as Parquet and
-    ``reports/<name>`` as CSV with a header; returns all report rows.
+    ``reports/<name>`` as CSV with a header; returns all report rows. With
+    ``csv`` the exports are ``<table>.csv`` files instead of Parquet.
     """
+
+    def export(name: str) -> DataFrame:
+        return read_csv(spark, f"{source}/{name}.csv", RAW_SCHEMAS[name]) if csv else tables.read_raw(spark, source, name)
+
     cleaned = {
-        "users": cleaning.clean_users(tables.users(spark, source)),
-        "products": cleaning.clean_products(tables.products(spark, source)),
-        "orders": cleaning.clean_orders(tables.orders(spark, source)),
+        "users": cleaning.clean_users(export("user_raw")),
+        "products": cleaning.clean_products(export("product_raw")),
+        "orders": cleaning.clean_orders(export("order_raw")),
     }
     for name, df in cleaned.items():
         df.write.mode("overwrite").parquet(f"{out_dir}/processed/{name}")

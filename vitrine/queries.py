@@ -271,6 +271,10 @@ def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(_build_order_fact(spark, folder), f"{new_run_dir(spark, 'fact')}/fato_pedidos")
 
 
+def order_line_fact(spark: SparkSession, folder: str) -> DataFrame:
+    return star.order_line_fact(_clean_orders(spark, folder), t.order_items(spark, folder))
+
+
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
     calendar = star.calendar_from_orders(clean)
@@ -293,7 +297,7 @@ def units_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def sales_by_calendar(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
     calendar = star.calendar_from_orders(clean)
-    return reports.sales_by_calendar(calendar, star.build_order_fact(clean, calendar))
+    return reports.sales_by_calendar(calendar, star.attach_date_key(clean, calendar).select("tempo_id", "total"))
 
 
 def fact_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
