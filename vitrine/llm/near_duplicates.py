@@ -10,11 +10,16 @@ Copies of one set count once until the end. A first round links direct
 neighbours in a few orders, which joins most of each group at the cost of one
 or two pairs a text. The second round compares wider neighbourhoods in all
 orders, but only texts that are still in different groups.
+
+Where many texts share long passages, a neighbourhood ends before the texts
+that begin alike do. Such crowded texts are joined on their rarest shingles:
+similar sets must share one of these, and a shared passage isn't among them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +35,12 @@ VALUES, ORDERS = 64, 16
 ROUNDS = ((4, 2), (ORDERS, 12))
 #: Values that a pair must share at the start of an order.
 LEAST_PREFIX = 2
+#: A text is crowded if more texts than were compared share so many values with it at the start of an order.
+CROWDED_PREFIX = 3
+#: Slots of the table that tells rare shingles from common ones; it has this size for any corpus.
+SLOTS = 1 << 21
+#: Texts that may meet on one shingle in one task; those with a more common one are dealt to several.
+MEETING = 10_000
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, VALUES, dtype=np.uint32)
@@ -83,7 +94,11 @@ def _scan(size: int):
 
 
 def _neighbours(near: int, similarity: float):
-    """Candidates among rows sorted by order; a pair must agree on about ``similarity`` of all values."""
+    """Candidates among rows sorted by order; a pair must agree on about ``similarity`` of all values.
+
+    A crowded text is paired with itself, and so are those at either end of a
+    task's rows, whose neighbours may be in another task.
+    """
     least = similarity * VALUES - 4 * (similarity * (1 - similarity) * VALUES) ** 0.5
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,9 +124,20 @@ def _neighbours(near: int, similarity: float):
                 at = at[(values[at] == values[at + gap]).sum(1) >= least]
                 first, second = np.where(ids[at] < ids[at + gap], (at, at + gap), (at + gap, at))
                 pairs.append((ids[first], ids[second], groups[first], groups[second], place[at]))
+            begins = keys[:, : 1 + 2 * CROWDED_PREFIX]
+            far = np.flatnonzero((begins[near + 1 :] == begins[: -near - 1]).all(1))
+            at = np.concatenate([far, far + near + 1, [] if before else np.flatnonzero((begins == begins[:1]).all(1))]).astype(int)
+            pairs.append((ids[at], ids[at], groups[at], groups[at], place[at]))
             columns = [pa.array(np.concatenate(x)) for x in zip(*pairs, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_label", "b_label", "place"])
-            before = ids[-near:], groups[-near:], sizes[-near:], keys[-near:]
+            before = tuple(x[-near - 1 :] for x in (ids, groups, sizes, keys))
+        if before:
+            ids, groups, _, keys = before
+            begins = keys[:, : 1 + 2 * CROWDED_PREFIX]
+            at = np.flatnonzero((begins == begins[-1:]).all(1))
+            place = np.ascontiguousarray(keys[:, :8]).view(">i8")[:, 0].astype(np.int64)
+            columns = [pa.array(x[at]) for x in (ids, ids, groups, groups, place)]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_label", "b_label", "place"])
 
     return compare
 
@@ -129,6 +155,94 @@ def _candidates(signed: DataFrame, orders: int, near: int, similarity: float) ->
     return found.groupBy("a", "b", "a_label", "b_label").agg(F.min("place").alias("place"))
 
 
+def _rare_shingles(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The rarest shingles of each text (class, label, text), as many as a similar set can't all lack.
+
+    Of two similar sets the smaller has a shared shingle among its ``few``
+    rarest, and the larger has it among those returned. Each of the latter
+    goes to one part of a common shingle's texts, the former to all parts.
+    """
+    percent = round(100 * similarity)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in slices(batches):
+            total += np.bincount((np.concatenate(shingle_sets(batch.column("text"), size)) % np.uint64(SLOTS)).astype(int), minlength=SLOTS)
+        at = np.flatnonzero(total)
+        for part in np.split(at, range(1 << 18, len(at), 1 << 18)):
+            yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(total[part])], ["slot", "n"])
+
+    counted = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # at most SLOTS rows
+    filled = np.zeros(SLOTS, np.int64)
+    filled[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    table = texts.sparkSession.sparkContext.broadcast(filled)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most=1 << 20):
+            found = []
+            for name, label, keys in zip(*(batch.column(c).to_pylist() for c in ("class", "label")), shingle_sets(batch.column("text"), size), strict=True):
+                n = len(keys)
+                common = table.value[(keys % np.uint64(SLOTS)).astype(int)]
+                order = np.lexsort((keys, common))[: n - -(-percent * n // 100) + 1]
+                few = n - -(-2 * percent * n // (100 + percent)) + 1
+                parts = 1 + common[order] // MEETING
+                copies = np.where(np.arange(len(order)) < few, parts, 1)
+                at = np.repeat(np.arange(len(order)), copies)
+                own = name % parts[at]
+                part = np.where(at < few, np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies), own)
+                key = keys[order][at] ^ part.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                found.append((key.view(np.int64), np.full(len(at), name), np.full(len(at), label), np.full(len(at), n), at < few, part == own))
+            columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "class", "label", "n", "few", "own"])
+
+    return texts.mapInArrow(choose, "key long, class long, label long, n long, few boolean, own boolean")
+
+
+def _meeting(similarity: float):
+    """Candidates from different groups among rows sorted by shingle."""
+    percent = round(100 * similarity)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = held
+            if batch is not None:
+                new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                rows = [np.concatenate(x) for x in zip(held, new, strict=True)] if held else new
+            if not rows or not len(rows[0]):
+                continue
+            # The last shingle's rows may go on in the next batch.
+            end = len(rows[0]) if batch is None else int(np.searchsorted(rows[0], rows[0][-1]))
+            held = [x[end:] for x in rows]
+            key, ids, groups, sizes, few, own = (x[:end] for x in rows)
+            if not end:
+                continue
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            lengths = np.diff(starts, append=end)
+            mixed = np.minimum.reduceat(groups, starts) != np.maximum.reduceat(groups, starts)
+            run = np.repeat(np.arange(len(starts)), lengths)
+            small = np.flatnonzero(few & mixed[run])
+            made = np.cumsum(lengths[run[small]])
+            for part in np.split(small, np.unique(np.searchsorted(made, range(1 << 22, int(made[-1]) if len(made) else 0, 1 << 22)))):
+                times = lengths[run[part]]
+                x = np.repeat(part, times)
+                y = np.arange(len(x)) + np.repeat(starts[run[part]] - np.cumsum(times) + times, times)
+                larger = (sizes[y] > sizes[x]) | ((sizes[y] == sizes[x]) & (ids[y] > ids[x]))
+                good = own[y] & larger & (groups[x] != groups[y]) & (percent * sizes[y] <= 100 * sizes[x])
+                x, y = x[good], y[good]
+                a, b = np.where(ids[x] < ids[y], (x, y), (y, x))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], ids[b], groups[a], groups[b], key[a])], ["a", "b", "a_label", "b_label", "place"])
+
+    return compare
+
+
+def _crowded_candidates(texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """All pairs of texts (class, label, text) from different groups that may be similar enough."""
+    shingles = _rare_shingles(texts, size, similarity).repartition("key").sortWithinPartitions("key")
+    found = shingles.mapInArrow(_meeting(similarity), "a long, b long, a_label long, b_label long, place long")
+    return found.groupBy("a", "b", "a_label", "b_label").agg(F.min("place").alias("place"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """Links between the groups of those pairs whose full sets are similar enough."""
     percent = round(100 * similarity)
@@ -212,11 +326,19 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     of_class = (F.min_by(c, "key").alias(c) for c in ("n_shingles", "signature"))
     classes = saved(filled.groupBy("one", "two").agg(F.min("key").alias("class"), *of_class), "classes")
     labels = classes.select("class", F.col("class").alias("label"))
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The labels after joining the groups of similar pairs."""
+        links = saved(_confirmed(pairs, texts, size, similarity), f"links-{name}")
+        joined = labels.join(_groups(links), F.col("label") == F.col("old"), "left")
+        return saved(joined.select("class", F.coalesce("new", "label").alias("label")), f"labels-{name}")
+
     for number, (orders, near) in enumerate(ROUNDS):
         pairs = saved(_candidates(classes.join(labels, "class"), orders, near, similarity), f"pairs-{number}")
-        links = saved(_confirmed(pairs, texts, size, similarity), f"links-{number}")
-        joined = labels.join(_groups(links), F.col("label") == F.col("old"), "left")
-        labels = saved(joined.select("class", F.coalesce("new", "label").alias("label")), f"labels-{number}")
+        labels = linked(pairs.filter("a != b"), str(number))
+    crowded = labels.join(pairs.filter("a = b").select(F.col("a").alias("class")).distinct(), "class")
+    crowded = saved(texts.join(crowded, "class").dropDuplicates(["class"]).select("class", "label", "text"), "crowded")
+    labels = linked(saved(_crowded_candidates(crowded, size, similarity), "pairs-crowded"), "crowded")
 
     own = filled.select("row", "doc_id", "key", "n_shingles", "one", "two").join(classes.select("one", "two", "class").join(labels, "class"), ["one", "two"])
     named = own.select("row", "doc_id", "key", "n_shingles", "label")
