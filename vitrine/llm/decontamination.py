@@ -3,8 +3,9 @@
 A spaced seed hashes some words of a window and ignores the others at fixed
 places, so a passage still matches where single words were exchanged. Hashes
 of texts and benchmark are joined; each hit confirms the words that it
-compared, and a passage counts as found if enough of its words are confirmed
-on one alignment.
+compared. Alignments that differ by a few words count together, so that added
+and missing words don't split a passage. It counts as found if enough of its
+words are confirmed, or a long run of them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import ALPHANUMERIC, bit_filter, keyed, map_batches, row_key, split_texts, window_hashes, word_hashes
@@ -22,6 +23,10 @@ from vitrine.session import new_run_dir
 
 #: Places of the words that each seed compares, from the start of its window.
 SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 6, 7), (0, 2, 3, 5, 8))
+#: Words by which an alignment may differ from the next one of the same passage.
+SHIFT = 5
+#: So many confirmed words of an item are a quotation, however long the item is, if they lie within ``RUN_SPAN`` of its words.
+RUN, RUN_SPAN = 20, 25
 HASHES = "doc_id long, row long, position long, seed int, hash long"
 
 
@@ -54,7 +59,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
-    """Benchmark items of which texts hold at least the share ``least`` of the words, aligned.
+    """Benchmark items of which texts hold at least the share ``least`` of the words, aligned, or a run of ``RUN`` words.
 
     ``benchmark`` has item_id and text. Returns a row for each document and
     item found in it: doc_id, item_id, n_matched and n_words (of the item),
@@ -68,7 +73,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) ->
 
 
 def _aligned(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
-    """Every alignment of an item with a text that confirms enough of its words."""
+    """Every place of a text where enough words of an item are confirmed."""
     spark = docs.sparkSession
     folder = new_run_dir(spark, "decontamination")
     items = keyed(benchmark, "item_id").withColumn("row", F.lit(0).cast("long"))
@@ -83,14 +88,25 @@ def _aligned(docs: DataFrame, benchmark: DataFrame, least: float) -> DataFrame:
     rows = keyed(docs).withColumn("row", row_key())
     hits = map_batches(rows, candidates, HASHES).join(grams, ["seed", "hash"])
     compared = F.array(*(F.array(*map(F.lit, places)) for places in SEEDS))
-    confirmed = (
-        hits.select("doc_id", "row", "item_id", (F.col("position") - F.col("place")).alias("first_word"), "place", "seed")
+    text_and_item = ("doc_id", "row", "item_id")
+    words = (
+        hits.select(*text_and_item, (F.col("position") - F.col("place")).alias("first_word"), "place", "seed")
         .withColumn("offset", F.explode(compared[F.col("seed")]))
-        .groupBy("doc_id", "row", "item_id", "first_word")
-        .agg(F.count_distinct(F.col("place") + F.col("offset")).alias("n_matched"))
+        .select(*text_and_item, "first_word", (F.col("place") + F.col("offset")).alias("place"))
+        .distinct()
     )
+    order = Window.partitionBy(*text_and_item).orderBy("first_word", "place")
+    apart = F.coalesce(F.col("first_word") - F.lag("first_word").over(order) > SHIFT, F.lit(False))
+    passages = words.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order))
+    confirmed = passages.groupBy(*text_and_item, "passage").agg(
+        F.array_sort(F.collect_set("place")).alias("places"),  # at most as many as the item has words
+        F.mode("first_word", True).alias("first_word"),
+    )
+    confirmed = confirmed.withColumn("n_matched", F.size("places").cast("long"))
+    ends = F.slice("places", RUN, F.greatest(F.size("places"), F.lit(1)))
+    run = F.exists(F.zip_with(ends, "places", lambda end, start: end - start < RUN_SPAN), lambda near: F.coalesce(near, F.lit(False)))
     size = map_batches(items, _sizes, "item_id long, n_words long").groupBy("item_id").agg(F.max("n_words").alias("n_words"))
-    return confirmed.join(size, "item_id").filter(F.col("n_matched") >= least * F.col("n_words"))
+    return confirmed.join(size, "item_id").filter((F.col("n_matched") >= least * F.col("n_words")) | run)
 
 
 def _sizes(batch: pa.RecordBatch) -> dict:
