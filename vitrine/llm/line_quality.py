@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from vitrine.llm.words import Words, keyed, map_batches, plain_texts, split_texts
+from vitrine.llm.words import ALPHANUMERIC, Words, keyed, map_batches, plain_texts, split_texts
 
 #: Phrases of site furniture rather than of a page's text.
 BOILERPLATE = (
@@ -31,7 +31,8 @@ BOILERPLATE = (
 )
 #: Documents with fewer words are no running text.
 LEAST_WORDS = 50
-_BOILERPLATE = "(?i)" + "|".join(BOILERPLATE)
+#: Share of a line's words in such phrases from which it is no text of its own.
+MOST_BOILERPLATE = 0.25
 _SYMBOLS = r"[#*$%&|<>]"
 SCHEMA = (
     "doc_id long, text string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -67,6 +68,21 @@ def repeated_words(codes: np.ndarray, starts: np.ndarray, size: int = 3) -> np.n
     return _per_text(out, starts)
 
 
+def boilerplate_share(lines: pa.Array) -> np.ndarray:
+    """Per line, the share of its words that stand in boilerplate phrases, compared as whole words."""
+    words = split_texts(lines, ALPHANUMERIC)
+    vocabulary = pc.replace_substring_regex(words.vocabulary, r"^[^\pL\pN]+|[^\pL\pN]+$", "")
+    owner, inside = words.owners(), np.zeros(len(words.codes), bool)
+    for phrase in map(str.split, BOILERPLATE):
+        number = max(0, len(inside) - len(phrase) + 1)
+        found = owner[:number] == owner[len(owner) - number :]
+        for i, word in enumerate(phrase):
+            found &= pc.equal(vocabulary, word).to_numpy(zero_copy_only=False)[words.codes[i : i + number]]
+        for i in range(len(phrase)):
+            inside[np.flatnonzero(found) + i] = True
+    return _per_text(inside, words.starts) / np.maximum(np.diff(words.starts), 1)
+
+
 def failing_lines(lines: pa.Array, words: Words) -> np.ndarray:
     """Lines that break a rule; a line without words breaks none."""
     vocabulary = words.vocabulary
@@ -82,7 +98,7 @@ def failing_lines(lines: pa.Array, words: Words) -> np.ndarray:
     again = np.concatenate([[False], words.codes[1:] == words.codes[:-1]])
     again[words.starts[:-1][words.starts[:-1] < len(again)]] = False
     repetitive = (_per_text(again, words.starts) / count > 0.4) & (count >= 5)
-    boilerplate = pc.match_substring_regex(lines, _BOILERPLATE).to_numpy(zero_copy_only=False)
+    boilerplate = boilerplate_share(lines) >= MOST_BOILERPLATE
     return decorated | exclaimed | shouted | navigation | repetitive | boilerplate
 
 
