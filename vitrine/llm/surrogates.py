@@ -21,10 +21,20 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<!\d)\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}(?!\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)"
+#: A plus sign, then 8 to 15 digits in groups.
+INTERNATIONAL = r"(?<![\w+])\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\d)"
+#: National layouts: French pairs, area codes with a leading zero, Spanish groups, ten digits without separators.
+#: None begins inside a longer number such as 1 050 000 000.
+NATIONAL = (
+    r"(?<![\w+])(?<!\d[ .,/-])(?:0[1-9](?:[ .-]?\d{2}){4}"
+    r"|\(?0[1-9]\d{1,3}\)?[ /-]{1,3}(?:\d{3,4}[ -]\d{3,5}|\d{6,8})"
+    r"|[6-9]\d{2}(?:[ -](?!000)\d{3}[ -]\d{3}|(?:[ -]\d{2}){3})"
+    r"|[2-9]\d{2}[2-9]\d{6})(?![\w]|[.,-]\d)"
+)
 FEMALE = r"(?:Mrs|Ms|Miss|Mme|Madame|Frau|Sra|Señora|Госпожа)"
 MALE = r"(?:Mr|Monsieur|Herr|Sr|Señor|Господин)"
 NAME = rf"\b(?:{FEMALE}|{MALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-PERSONAL = "|".join((EMAIL, ADDRESS, CARD, PHONE, NAME))
+PERSONAL = "|".join((EMAIL, ADDRESS, CARD, PHONE, INTERNATIONAL, NATIONAL, NAME))
 
 #: Sixteen syllables for each script, from which names are made.
 SYLLABLES = {
