@@ -15,6 +15,7 @@ from vitrine.llm import (
     packing,
     secrets,
     surrogates,
+    text_quality,
     token_files,
 )
 from vitrine.llm.tokens import default_tokenizer
@@ -98,3 +99,11 @@ def token_blocks(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 4096 token ids."""
     return packing.pack_documents(documents(spark, folder), default_tokenizer())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a network that learned from three quarters of the labels."""
+    docs = documents(spark, folder)
+    model = text_quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out(4)))
+    scored = text_quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out(4).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
