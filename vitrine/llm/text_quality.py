@@ -178,7 +178,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 2000) -> QualityM
         few = few | ((F.col("quality") == quality) & (chance <= 2 * per_label / number))
     order = Window.partitionBy("quality").orderBy(chance, "doc_id")
     chosen = marked.filter(few).withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
-    texts = keyed(docs).join(chosen.select("doc_id", "quality").distinct(), "doc_id")
+    # At most 2 * per_label ids are sent to the texts, so no text moves that isn't learned from.
+    texts = keyed(docs).join(F.broadcast(chosen.select("doc_id", "quality").distinct()), "doc_id")
     texts = texts.groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     vectors = word_vectors(docs)
