@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from vitrine.functions import clean_cpf
 from vitrine.session import cut_lineage
 
-# Normalised e-mail for identity: the whole value must be an address.
-IDENTITY_EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"
+# Normalised e-mail for identity: the whole value must be an address, but for one final newline.
+IDENTITY_EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\n?\z"
 
 
 def identity_links(users: DataFrame) -> DataFrame:
     """Distinct (user_id, identifier) pairs from normalised e-mails and CPFs."""
-    email = F.when(F.col("email").rlike(IDENTITY_EMAIL), F.concat(F.lit("e:"), F.lower("email")))
+    email = F.when(F.col("email").rlike(IDENTITY_EMAIL), F.concat(F.lit("e:"), F.rtrim(F.lower("email"), F.lit("\n"))))
     cpf = F.concat(F.lit("c:"), clean_cpf("cpf"))
     return (
         users.select("user_id", F.array(email, cpf).alias("ids"))

@@ -126,10 +126,9 @@ def warehouse_violations(
         "dim_usuarios": (users, ["user_id", "name", "entry_date", "entry_time", "email", "cpf"]),
         "dim_produtos": (products, ["product_id", "name", "price", "stock", "created_at"]),
         "dim_tempo": (calendar, calendar.columns),
-        # created_at is left out: the fact keeps orders whose creation time does not parse.
         "fato_pedidos": (
             fact,
-            ["pedido_id", "user_id", "items", "total", "payment_status", "payment_method", "shipping_status"],
+            ["pedido_id", "user_id", "created_at", "items", "total", "payment_status", "payment_method", "shipping_status"],
         ),
     }
     frames = [
@@ -142,6 +141,7 @@ def warehouse_violations(
         ("dim_usuarios", users, "user_id"),
         ("dim_produtos", products, "product_id"),
         ("dim_tempo", calendar, "tempo_id"),
+        ("dim_tempo", calendar, "data"),
         ("fato_pedidos", fact, "pedido_id"),
     ):
         frames.append(

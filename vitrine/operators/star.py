@@ -3,9 +3,8 @@
 Design notes for scale:
 
 * The calendar is generated with ``spark.range`` over the order date span,
-  whose two ends come from one ``min``/``max`` aggregate. Its row count is
-  therefore known before any join, and the date-key join broadcasts it only
-  when that count is under a bound; otherwise both sides shuffle.
+  whose two ends come from one ``min``/``max`` aggregate. Spark decides by its
+  size whether the date-key join broadcasts it.
 * The fact's serial key is numbered without a single-partition window: the
   orders are range-partitioned and sorted on the numbering key, saved to the
   shared checkpoint folder, counted per partition (one tiny row per
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from vitrine.functions import parse_clock, parse_day, parse_minute_time
 from vitrine.functions import sql_fragments as q
 from vitrine.operators import cleaning
-from vitrine.operators.versions import latest_by
+from vitrine.operators.versions import latest_by, latest_orders
+from vitrine.schemas import ORDER_TIME_COLUMNS
 from vitrine.session import cut_lineage
 from vitrine.sources import warehouse as wh
 
@@ -54,6 +54,23 @@ PT_MONTH_NAMES = (
 # Fixed national holidays as MM-dd.
 BR_HOLIDAYS = ("01-01", "04-21", "05-01", "09-07", "10-12", "11-02", "11-15", "12-25")
 
+# The columns of the order-line fact.
+ORDER_LINE_COLUMNS = (
+    "pedido_id",
+    "line_no",
+    "user_id",
+    "product_id",
+    "tempo_id",
+    "created_at",
+    "items",
+    "total",
+    "payment_status",
+    "payment_method",
+    "payment_date",
+    "shipping_status",
+    *ORDER_TIME_COLUMNS[1:],
+)
+
 
 # Conformed dimensions.
 
@@ -314,15 +331,38 @@ def build_order_fact(clean_orders: DataFrame, calendar: DataFrame | None = None)
     )
 
 
-def order_line_fact(clean_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The fact at the grain of order lines: each line's product, buyer, date key and quantity.
+def order_lines(orders: DataFrame, items: DataFrame, users: DataFrame, products: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every order line in the fact's designed form, with ``reason`` where the fact can't take it.
 
-    Buyer and date come from the order's latest cleaned version; a line whose
-    order is unknown keeps them NULL.
+    ``orders`` and ``items`` are the raw exports; an order counts at its
+    latest version. ``line_no`` numbers all of an order's lines by product and
+    quantity (NULL first). Status and method texts stay as they are, times
+    become dates, and the total is the quantity at the product's price.
     """
-    current = latest_by(clean_orders.select("order_id", "user_id", "created_at", "ingested_at"), ["order_id"], [F.desc("ingested_at")])
-    dated = attach_date_key(current, calendar_from_orders(clean_orders))
-    return items.join(dated, "order_id", "left").select("order_id", "product_id", "user_id", "tempo_id", "quantity")
+    numbered = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("product_id"), F.asc_nulls_first("quantity"))
+    lines = items.withColumn("line_no", F.row_number().over(numbered))
+    current = latest_orders(orders)
+    dates = [F.to_date(parse_minute_time(c)).alias(c) for c in ("created_at", *ORDER_TIME_COLUMNS)]
+    current = current.select("order_id", "user_id", *dates, "payment_status", "payment_method", "shipping_status", F.lit(True).alias("_ordered"))
+    joined = (
+        lines.join(current, "order_id", "left")
+        .join(users.select("user_id", F.lit(True).alias("_known")), "user_id", "left")
+        .join(products.select("product_id", "price", F.lit(True).alias("_sold")), "product_id", "left")
+        .join(calendar.select(F.col("data").alias("created_at"), "tempo_id"), "created_at", "left")
+    )
+    reason = _first_failure(
+        [
+            ("unknown order", F.col("_ordered").isNull()),
+            ("unknown user", F.col("_known").isNull()),
+            ("unknown product", F.col("_sold").isNull()),
+            ("no creation date", F.col("tempo_id").isNull()),
+            ("no quantity", F.col("quantity").isNull()),
+            *((f"no {c}", F.col(c).isNull()) for c in ("payment_status", "payment_method", "shipping_status")),
+        ]
+    )
+    total = (F.col("quantity") * F.col("price")).cast("decimal(20,2)")
+    named = joined.withColumns({"pedido_id": F.col("order_id"), "items": F.col("quantity"), "total": total, "reason": reason})
+    return named.select(*ORDER_LINE_COLUMNS, "reason")
 
 
 def load_audit_counts(users: DataFrame, products: DataFrame, calendar: DataFrame, fact: DataFrame) -> DataFrame:
@@ -388,10 +428,16 @@ DATE_KEY_LOOKUP_SQL = (
 )
 
 ORDER_LINE_FACT_SQL = (
-    "SELECT i.order_id, i.product_id, o.user_id, c.tempo_id, i.quantity FROM order_item_raw i LEFT JOIN "
-    "(SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn "
-    f"FROM {_CLEAN}) o ON i.order_id = o.order_id AND o.rn = 1 "
-    f"LEFT JOIN ({CALENDAR_FROM_ORDERS_SQL}) c ON CAST({q.ts('o.created_at')} AS DATE) = c.data"
+    "SELECT i.order_id AS pedido_id, i.line_no, o.user_id, i.product_id, c.tempo_id, "
+    f"CAST({q.ts('o.created_at')} AS DATE) AS created_at, i.quantity AS items, "
+    "CAST(i.quantity * p.price AS DECIMAL(20,2)) AS total, o.payment_status, o.payment_method, "
+    f"CAST({q.ts('o.payment_date')} AS DATE) AS payment_date, o.shipping_status, "
+    + ", ".join(f"CAST({q.ts('o.' + c)} AS DATE) AS {c}" for c in ORDER_TIME_COLUMNS[1:])
+    + " FROM (SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY product_id NULLS FIRST, quantity NULLS FIRST) "
+    f"AS INTEGER) AS line_no FROM order_item_raw) i JOIN {q.latest_orders()} o USING (order_id) "
+    f"JOIN ({CONFORM_USERS_SQL}) u ON o.user_id = u.user_id JOIN ({CONFORM_PRODUCTS_SQL}) p ON i.product_id = p.product_id "
+    f"JOIN ({CALENDAR_FROM_ORDERS_SQL}) c ON CAST({q.ts('o.created_at')} AS DATE) = c.data "
+    "WHERE i.quantity IS NOT NULL AND o.payment_status IS NOT NULL AND o.payment_method IS NOT NULL AND o.shipping_status IS NOT NULL"
 )
 
 ORDER_SURROGATE_KEY_SQL = (

@@ -56,9 +56,13 @@ def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
     loaded_users = spark.read.parquet(f"{staged}/dim_usuarios")
     loaded_calendar = spark.read.parquet(f"{staged}/dim_tempo")
     fact = star.build_order_fact(orders, loaded_calendar)
-    known = fact.join(loaded_users.select("user_id"), "user_id", "left_semi")
-    unknown = fact.join(loaded_users.select("user_id"), "user_id", "left_anti")
-    wh.stage_tables(root, version, {"fato_pedidos": known.select(*FATO_PEDIDOS.fieldNames())})
+    loadable = fact.join(loaded_users.select("user_id", F.lit(True).alias("_known")), "user_id", "left")
+    reason = F.when(F.col("_known").isNull(), "unknown user_id").when(F.col("created_at").isNull(), "invalid created_at")
+    loadable = loadable.withColumn("reason", reason).drop("_known")
+    loadable.write.parquet(f"{staged}/checked_orders")  # numbered once, then split
+    loadable = spark.read.parquet(f"{staged}/checked_orders")
+    wh.stage_tables(root, version, {"fato_pedidos": loadable.filter("reason is null").select(*FATO_PEDIDOS.fieldNames())})
+    refused = loadable.filter("reason is not null")
 
     rejects = (
         user_rejects.select(F.lit("dim_usuarios").alias("table_name"), F.to_json(F.struct(*user_rejects.columns[:-1])).alias("row"), "reason")
@@ -68,9 +72,7 @@ def load_warehouse(spark: SparkSession, source: str, root: str) -> DataFrame:
             )
         )
         .unionByName(
-            unknown.select(
-                F.lit("fato_pedidos").alias("table_name"), F.to_json(F.struct(*unknown.columns)).alias("row"), F.lit("unknown user_id").alias("reason")
-            )
+            refused.select(F.lit("fato_pedidos").alias("table_name"), F.to_json(F.struct(*refused.columns[:-1])).alias("row"), "reason")
         )
     )
     wh.stage_tables(root, version, {"rejects": rejects})

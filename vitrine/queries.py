@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import parse_minute_time
-from vitrine.operators import cleaning, identity, orders, quality, reports, sketches, staging, star, versions
+from vitrine.operators import baskets, cleaning, identity, orders, quality, reports, sketches, staging, star, timelines, versions
 from vitrine.plans import delivery, etl, history, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
@@ -117,6 +117,18 @@ def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return orders.customer_cohorts(t.orders(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(t.order_items(spark, folder))
+
+
+def orders_with_buyer_version(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.orders_with_buyer_version(t.orders(spark, folder), versions.user_dimension_history(t.users(spark, folder)))
+
+
+def monthly_revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return timelines.monthly_revenue_restatements(t.orders(spark, folder))
+
+
 def units_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
     return orders.units_by_product_month(t.order_items(spark, folder), t.orders(spark, folder))
 
@@ -272,7 +284,13 @@ def build_order_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_line_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return star.order_line_fact(_clean_orders(spark, folder), t.order_items(spark, folder))
+    """The fact with a row for each order line; rejected lines stay beside it with a reason."""
+    path = f"{new_run_dir(spark, 'order-lines')}/fato_pedidos"
+    calendar = star.calendar_from_orders(_clean_orders(spark, folder))
+    dimensions = _conform_users(spark, folder), _conform_products(spark, folder), calendar
+    lines = star.order_lines(t.orders(spark, folder), t.order_items(spark, folder), *dimensions)
+    lines.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+    return spark.read.schema(lines.schema.add("rejected", "boolean")).parquet(path).filter("not rejected").drop("rejected", "reason")
 
 
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.sources import warehouse as wh
+
 NULL_TOKENS = ("", "NA", "null")
 
 
@@ -100,8 +102,11 @@ LAKE_SCHEMA = T.StructType(
 def lake_scan(spark: SparkSession, lake_root: str) -> DataFrame:
     """(file_name, content, n_lines) for every file landed under ``lake_root``.
 
-    Each file is read whole; only the lake's own file folders are listed.
+    Each file is read whole; only the lake's own file folders are listed. An
+    empty lake, or none at all, has no files.
     """
+    if not any(name.startswith("file_name=") for name in wh.list_names(spark, lake_root)):
+        return spark.createDataFrame([], "file_name string, content string, n_lines bigint")
     files = spark.read.schema(LAKE_SCHEMA).option("basePath", lake_root).text(f"{lake_root}/file_name=*", wholetext=True)
     return files.select(
         "file_name",
