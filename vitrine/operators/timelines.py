@@ -61,11 +61,11 @@ def monthly_revenue_restatements(orders: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("total") * F.col("e.sign"), F.lit(0))).alias("paid_revenue"),
         )
     )
-    last = orders.agg(F.trunc(F.to_date(F.max("ingested_at")), "month").alias("last_close"))
+    last = orders.agg(F.trunc(F.to_date(F.max("ingested_at")), "month")).scalar()
     so_far = Window.partitionBy("month").orderBy("close_date")
     known = changes.select("month", "close_date", *(F.sum(c).over(so_far).alias(c) for c in ("orders", "paid_orders", "paid_revenue")), F.lead("close_date").over(so_far).alias("changed"))
-    # A month's figures stand at every close until they change; the last close is one row.
-    held = known.join(F.broadcast(last), F.col("close_date") <= F.col("last_close"))
+    # A month's figures stand at every close until they change.
+    held = known.withColumn("last_close", last).filter("close_date <= last_close")
     stop = F.least(F.col("last_close"), F.coalesce(F.add_months("changed", -1), F.col("last_close")))
     closes = held.withColumn("close_date", F.explode(F.sequence("close_date", stop, F.expr("interval 1 month"))))
     revenue = F.col("paid_revenue").cast("decimal(20,2)")

@@ -456,3 +456,48 @@ def stream_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     files.lake_land(files.file_contents(lines), f"{run}/lake")
     streams.start_landed_orders(streams.read_landed_files(spark, f"{run}/lake"), f"{run}/ingest").awaitTermination()
     return streams.landed_orders(spark, f"{run}/ingest")
+
+
+# Order streams, over a stored export that is replayed in the order of arrival.
+
+
+def _order_state(spark: SparkSession, folder: str, stop: dt.datetime | None = None) -> DataFrame:
+    """Current orders after the stream, which with ``stop`` ends before that arrival time and is started again."""
+    run, orders = new_run_dir(spark, "stream-orders"), t.orders(spark, folder)
+    before = F.col("ingested_at") < F.lit(stop).cast("timestamp_ntz")
+    for part in [orders] if stop is None else [orders.filter(before), orders.filter(~before)]:
+        streams.replay_orders(part, f"{run}/arrivals")
+        streams.start_order_state(streams.read_order_stream(spark, f"{run}/arrivals"), f"{run}/state").awaitTermination()
+        state = streams.order_state(spark, f"{run}/state")
+    return state
+
+
+def stream_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of every order, kept by a stream."""
+    return _order_state(spark, folder).drop("received_rows")
+
+
+def stream_order_state_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with the number of received rows, from a stream that is stopped at the start of 2025 and resumed."""
+    return _order_state(spark, folder, dt.datetime(2025, 1, 1))
+
+
+def stream_shipping_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by their current shipping status, kept by a stream."""
+    return streams.shipping_status_counts(_order_state(spark, folder))
+
+
+def stream_monthly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by creation month without rows that arrive over 7 days late, kept by a stream."""
+    run = new_run_dir(spark, "stream-months")
+    streams.replay_orders(t.orders(spark, folder), f"{run}/arrivals")
+    streams.start_monthly_orders(streams.read_order_stream(spark, f"{run}/arrivals"), f"{run}/months").awaitTermination()
+    return streams.monthly_orders(spark, f"{run}/months")
+
+
+def stream_stalled_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for open orders without an update for a week, raised by a stream."""
+    run = new_run_dir(spark, "stream-stalled")
+    streams.replay_orders(t.orders(spark, folder), f"{run}/arrivals")
+    streams.start_stalled_orders(streams.read_order_stream(spark, f"{run}/arrivals"), f"{run}/stalled").awaitTermination()
+    return streams.stalled_order_alerts(spark, f"{run}/stalled")

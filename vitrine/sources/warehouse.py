@@ -45,6 +45,14 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def date_in_order(spark: SparkSession, paths: list[str]) -> None:
+    """Set the files' times of change to successive milliseconds up to now, in the order given."""
+    now = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    for place, path in enumerate(paths, now - len(paths) + 1):
+        fs, p = _fs(spark, path)
+        fs.setTimes(p, place, -1)
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
