@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("user_raw", "product_raw", "order_raw", "order_item_raw", "landed_line")
+TABLES = ("user_raw", "user_next_raw", "product_raw", "order_raw", "order_item_raw", "landed_line")
 
 
 def data_root() -> str:

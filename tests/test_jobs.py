@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -11,12 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitrine import queries
-from vitrine.operators import identity, sketches, star
-from vitrine.plans import etl, incremental, warehouse
+from vitrine.functions import parse_day
+from vitrine.operators import baskets, identity, quality, sketches, star, timelines, versions
+from vitrine.plans import etl, history, incremental, landing, warehouse
 from vitrine.schemas import LANDED_LINE, RAW_SCHEMAS
 from vitrine.sources import files, landed
 from vitrine.sources import tables as t
 from vitrine.sources import warehouse as wh
+from vitrine.streaming import orders as streams
 from conftest import duck_for
 
 
@@ -289,22 +292,123 @@ def test_delivery_model_beats_median(spark, small_dir, scratch):
     assert row.mae <= 0.9 * row.baseline_mae
 
 
-def test_user_history_merge_matches_one_shot(spark, small_dir, scratch):
-    from vitrine.functions import parse_day
-    from vitrine.operators import versions
-    from vitrine.plans import history
-
+def test_user_history_merge_matches_one_shot(spark, small_dir, scratch, monkeypatch):
     users = t.users(spark, small_dir)
     early = parse_day("update_date").isNull() | (parse_day("update_date") < F.lit("2023-06-01").cast("date"))
     root = f"{scratch}/history"
     history.merge_user_history(spark, root, users.filter(early))
-    closed_before = sorted(map(tuple, spark.read.parquet(f"{root}/closed").collect()), key=repr) if wh.exists(spark, f"{root}/closed") else []
-    merged = history.merge_user_history(spark, root, users)
+    before = sorted(map(tuple, history.read_history(spark, root).collect()), key=repr)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(wh, "commit", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history.merge_user_history(spark, root, users)
+    assert sorted(map(tuple, history.read_history(spark, root).collect()), key=repr) == before
     want = sorted(map(tuple, versions.user_dimension_history(users).collect()), key=repr)
-    assert sorted(map(tuple, merged.collect()), key=repr) == want
-    # Closed versions of the first merge are still there, untouched.
-    closed_after = set(map(tuple, spark.read.parquet(f"{root}/closed").collect()))
-    assert set(closed_before) <= closed_after
-    # Merging the same export again changes nothing.
-    again = history.merge_user_history(spark, root, users)
-    assert sorted(map(tuple, again.collect()), key=repr) == want
+    for _ in range(2):  # merging the same export again changes nothing
+        merged = history.merge_user_history(spark, root, users)
+        assert sorted(map(tuple, merged.collect()), key=repr) == want
+
+
+def test_late_user_versions_are_set_aside(spark, scratch):
+    # Made-up users.
+    def export(*rows):
+        made = [(i, "A", "2024-01-01", "10:00", day, mail, "1") for i, day, mail in rows]
+        return spark.createDataFrame(made, RAW_SCHEMAS["user_raw"])
+
+    history.merge_user_history(spark, scratch, export((1, "2024-03-01", "b"), (2, None, "b")))
+    merged = history.merge_user_history(spark, scratch, export((1, "2024-03-01", "a"), (1, "2024-02-01", "c"), (1, None, "d"), (2, None, "a"), (3, None, "x")))
+    got = sorted((r.user_id, r.version_no, r.email, r.is_current) for r in merged.collect())
+    assert got == [(1, 1, "b", False), (1, 2, "a", True), (2, 1, "b", False), (2, 2, "a", True), (3, 1, "x", True)]
+    late = spark.read.parquet(f"{scratch}/versions/{wh.current_version(spark, scratch)}/late")
+    assert {(r.user_id, r.email) for r in late.collect()} == {(1, "c"), (1, "d")} and late.filter("reason is null").count() == 0
+
+
+def test_demand_forecast_beats_the_last_quarter(spark, mid_dir):
+    before = set(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "vitrine", "demand", "*")))
+    forecast = queries.product_demand_forecast(spark, mid_dir)
+    assert forecast.count() == t.products(spark, mid_dir).select("product_id").distinct().count()
+    (run,) = set(glob.glob(os.path.join(spark.conf.get("spark.checkpoint.dir"), "vitrine", "demand", "*"))) - before
+    row = spark.read.parquet(f"{run}/metrics").first()
+    assert row.mae <= 0.95 * row.baseline_mae
+
+
+def test_forbidden_fact_rows_are_rejected(spark, scratch):
+    # Made-up exports: a good order, one with an impossible creation time, and one of an unknown user.
+    user = (7, "Ana Silva", "2024-01-01", "10:00", "2024-01-02", "ana@example.com", "12345678901")
+    spark.createDataFrame([user], RAW_SCHEMAS["user_raw"]).write.parquet(f"{scratch}/user_raw.parquet")
+    spark.createDataFrame([], RAW_SCHEMAS["product_raw"]).write.parquet(f"{scratch}/product_raw.parquet")
+    day, now = "2024-05-03 10:15", dt.datetime(2024, 5, 4)
+    orders = [(i, u, c, "x", decimal.Decimal(5), "paid", "pix", day, "delivered", day, day, day, day, now) for i, u, c in ((1, 7, day), (2, 7, "2024-02-30 10:15"), (3, 8, day))]
+    spark.createDataFrame(orders, RAW_SCHEMAS["order_raw"]).write.parquet(f"{scratch}/order_raw.parquet")
+    got = {r.table_name: (r.loaded_rows, r.rejected_rows) for r in warehouse.load_warehouse(spark, scratch, f"{scratch}/w").collect()}
+    assert got["fato_pedidos"] == (1, 2)
+
+
+def test_calendar_dates_must_be_unique(spark):
+    calendar = star.calendar_range(spark, "2024-01-01", "2024-01-02")
+    twice = calendar.unionByName(calendar.limit(1).withColumn("tempo_id", F.lit(9).cast("long")))
+    empty = {n: spark.createDataFrame([], s) for n, s in warehouse.SCHEMAS.items()}
+    found = quality.warehouse_violations(empty["dim_usuarios"], empty["dim_produtos"], twice, empty["fato_pedidos"]).collect()
+    assert [r.detail for r in found] == ["dim_tempo.data.2024-01-01"]
+
+
+def test_an_empty_lake_has_no_files(spark, scratch):
+    files.lake_land(files.file_contents(spark.createDataFrame([], LANDED_LINE)), f"{scratch}/lake")
+    assert files.lake_scan(spark, f"{scratch}/lake").count() == 0
+    assert files.lake_scan(spark, f"{scratch}/none").count() == 0
+
+
+def test_emails_with_a_final_newline_link_users(spark):
+    # Made-up addresses.
+    rows = [(1, "a@x.com\n", None), (2, "A@x.com", None), (3, "a@x.com\n\n", None)]
+    users = spark.createDataFrame(rows, "user_id bigint, email string, cpf string")
+    assert {r.user_id: r.cluster_id for r in identity.user_identity_clusters(users).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_products_of_a_large_order_all_meet(spark):
+    # Made-up lines: one order with 60 products, dealt to several parts, and a small one.
+    lines = [(1, p, 1) for p in range(60)] * 2 + [(2, 3, None), (2, 5, 0), (None, 3, 1), (3, None, 1)]
+    items = spark.createDataFrame(lines, RAW_SCHEMAS["order_item_raw"])
+    got = {(r.product_id, r.position): (r.companion_id, r.orders_together, r.share) for r in baskets.products_bought_together(items, large=7).collect()}
+    assert len(got) == 300 and got[3, 1] == (5, 2, 1.0) and got[3, 2] == (0, 1, 0.5) and got[9, 5] == (4, 1, 1.0)
+
+
+def test_restatements_follow_late_and_changed_orders(spark):
+    # Made-up versions: order 1 is paid in February and refunded in April; order 2 arrives late.
+    made = [(1, "2024-01-05 10:00", 10, "pending", "2024-01-06"), (1, "2024-01-05 10:00", 10, "Paid ", "2024-02-01"), (1, "2024-01-05 10:00", 10, "refunded", "2024-04-02"), (2, "2024-01-07 10:00", 5, "paid", "2024-03-01"), (3, "n/a", 1, "paid", "2024-05-01")]
+    rows = [dict(order_id=i, created_at=c, total=decimal.Decimal(x), payment_status=s, ingested_at=dt.datetime.fromisoformat(at)) for i, c, x, s, at in made]
+    got = timelines.monthly_revenue_restatements(spark.createDataFrame(rows, RAW_SCHEMAS["order_raw"]))
+    assert [(r.close_date.month, r.orders, r.paid_orders, int(r.paid_revenue), int(r.change)) for r in got.orderBy("close_date").collect()] == [
+        (2, 1, 0, 0, 0), (3, 1, 1, 10, 10), (4, 2, 2, 15, 5), (5, 2, 1, 5, -10)
+    ]
+
+
+def landed_orders():
+    """Made-up lines of a landed order file: two complete orders, one unpaid, a short line and a missing one."""
+    name, day = "landing/pedidos_raw/dt=2024-05-03/pedidos_raw_0000001.csv", "2024-05-03 10:15"
+    header = ",".join(f.name for f in landed.ORDERS.schema)
+    whole = f'7,{day},"mouse, ""red""",12.50,paid,pix,{day},delivered,{day},{day},{day},{day}'
+    lines = ["\ufeff" + header, whole, whole.replace("12.50", "7.25") + "\r", whole.replace("pix," + day, "pix,NA"), "7," + day, None, whole.replace("12.50", "1.234")]
+    return [(name, i, line) for i, line in enumerate(lines, 1)]
+
+
+def test_landed_order_lines_are_parsed(spark, scratch):
+    lines = spark.createDataFrame(landed_orders(), LANDED_LINE)
+    got = {r.line_no: r for r in landing.ingest_landed(spark, lines, "pedidos_raw", f"{scratch}/batch").collect()}
+    assert {n: r.valid for n, r in got.items()} == {2: True, 3: True, 4: True, 5: False, 7: False}
+    assert (got[2]["items"], got[2].total, got[3].total, got[4].payment_date) == ('mouse, "red"', decimal.Decimal("12.50"), decimal.Decimal("7.25"), None)
+    files.lake_land(files.file_contents(lines), f"{scratch}/lake")
+    streams.start_landed_orders(streams.read_landed_files(spark, f"{scratch}/lake"), f"{scratch}/stream").awaitTermination()
+    assert {r.line_no: r for r in streams.landed_orders(spark, f"{scratch}/stream").select(got[2].__fields__).collect()} == got
+
+
+def test_daily_batch_from_landed_orders(spark, scratch):
+    lines = spark.createDataFrame(landed_orders(), LANDED_LINE)
+    for _ in range(2):  # a rerun replaces all outputs
+        rows = {(r.report, r.grp): float(r.value) for r in etl.run_etl_from_csv(spark, lines, scratch).collect()}
+        assert rows == {
+            ("orders_by_month", "2024-05"): 2, ("revenue_by_payment", "pix"): 19.75, ("orders_by_status", "delivered"): 2,
+            ("cleaned_rows", "users"): 0, ("cleaned_rows", "products"): 0, ("cleaned_rows", "orders"): 2,
+        }
+    aside = spark.read.parquet(f"{scratch}/landed/pedidos_raw").filter("rejected = 'true'")
+    assert sorted(r.line_no for r in aside.collect()) == [5, 7] and aside.filter("line is null").isEmpty()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import parse_minute_time
 from vitrine.operators import baskets, cleaning, identity, orders, quality, reports, sketches, staging, star, timelines, versions
-from vitrine.plans import delivery, etl, history, incremental, landing, models, warehouse
+from vitrine.plans import delivery, demand, etl, history, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
 from vitrine.sources import files
@@ -96,6 +96,13 @@ def user_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.merge_user_history(spark, new_run_dir(spark, "history"), t.users(spark, folder))
 
 
+def user_history_two_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The history after the next user export is merged into that of the first."""
+    root = new_run_dir(spark, "history")
+    history.merge_user_history(spark, root, t.users(spark, folder))
+    return history.merge_user_history(spark, root, t.next_users(spark, folder))
+
+
 # Order analytics.
 
 
@@ -400,6 +407,11 @@ def run_etl(spark: SparkSession, folder: str) -> DataFrame:
     return etl.run_etl(spark, folder, new_run_dir(spark, "etl"))
 
 
+def run_etl_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily batch from the landed CSV files to the reports."""
+    return etl.run_etl_from_csv(spark, t.landed_lines(spark, folder), new_run_dir(spark, "etl-csv"))
+
+
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_warehouse(spark, folder, new_run_dir(spark, "warehouse"))
 
@@ -450,6 +462,12 @@ def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each catalog product sells from October to December 2025, forecast from the months before."""
+    monthly = units_by_product_month(spark, folder).select("product_id", "month", "units")
+    return demand.product_demand_forecast(spark, t.products(spark, folder), monthly, new_run_dir(spark, "demand"), dt.date(2025, 10, 1))
+
+
 def stream_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_landed")
     lines = t.landed_lines(spark, folder).filter(F.col("file_name").contains("/pedidos_raw/"))

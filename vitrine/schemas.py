@@ -82,6 +82,7 @@ LANDED_LINE = T.StructType(
 
 RAW_SCHEMAS = {
     "user_raw": USER_RAW,
+    "user_next_raw": USER_RAW,
     "product_raw": PRODUCT_RAW,
     "order_raw": ORDER_RAW,
     "order_item_raw": ORDER_ITEM_RAW,

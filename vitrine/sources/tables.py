@@ -23,6 +23,11 @@ def users(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "user_raw")
 
 
+def next_users(spark: SparkSession, folder: str) -> DataFrame:
+    """The user export that follows the one of ``users``."""
+    return read_raw(spark, folder, "user_next_raw")
+
+
 def products(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "product_raw")
 

@@ -70,9 +70,14 @@ def commit(spark: SparkSession, root: str, version: str) -> None:
     marker.coalesce(1).write.mode("overwrite").parquet(f"{root}/commits/{version}")
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """The names of all committed versions under ``root``, oldest first."""
+    return [v for v in list_names(spark, f"{root}/commits") if exists(spark, f"{root}/commits/{v}/_SUCCESS")]
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``, if any."""
-    done = [v for v in list_names(spark, f"{root}/commits") if exists(spark, f"{root}/commits/{v}/_SUCCESS")]
+    done = committed_versions(spark, root)
     return done[-1] if done else None
 
 
