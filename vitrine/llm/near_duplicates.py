@@ -41,6 +41,8 @@ CROWDED_PREFIX = 3
 SLOTS = 1 << 21
 #: Texts that may meet on one shingle in one task; those with a more common one are dealt to several.
 MEETING = 10_000
+#: Bits of the sketch that a crowded text takes along.
+SKETCH_BITS = 2048
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, VALUES, dtype=np.uint32)
@@ -62,6 +64,14 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set, bits that each of its members flips one of; two sets differ in at least as many members as bits."""
+    flips = np.zeros((len(sets), SKETCH_BITS), bool)
+    for row, keys in zip(flips, sets, strict=True):
+        row[:] = np.bincount((keys * np.uint64(0x9FB21C651E98DF25) >> np.uint64(40)).astype(int) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+    return np.packbits(flips, axis=1)
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash values of sets that aren't empty, as 16-bit numbers."""
     mixed = (np.concatenate(sets) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
@@ -160,7 +170,8 @@ def _rare_shingles(texts: DataFrame, size: int, similarity: float) -> DataFrame:
 
     Of two similar sets the smaller has a shared shingle among its ``few``
     rarest, and the larger has it among those returned. Each of the latter
-    goes to one part of a common shingle's texts, the former to all parts.
+    goes to one part of a common shingle's texts, the former to all parts. A
+    sketch of the whole set goes along, so that most pairs are refuted where they meet.
     """
     percent = round(100 * similarity)
 
@@ -179,8 +190,8 @@ def _rare_shingles(texts: DataFrame, size: int, similarity: float) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most=1 << 20):
-            found = []
-            for name, label, keys in zip(*(batch.column(c).to_pylist() for c in ("class", "label")), shingle_sets(batch.column("text"), size), strict=True):
+            found, sets = [], shingle_sets(batch.column("text"), size)
+            for text, (name, label, keys) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("class", "label")), sets, strict=True)):
                 n = len(keys)
                 common = table.value[(keys % np.uint64(SLOTS)).astype(int)]
                 order = np.lexsort((keys, common))[: n - -(-percent * n // 100) + 1]
@@ -191,30 +202,40 @@ def _rare_shingles(texts: DataFrame, size: int, similarity: float) -> DataFrame:
                 own = name % parts[at]
                 part = np.where(at < few, np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies), own)
                 key = keys[order][at] ^ part.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-                found.append((key.view(np.int64), np.full(len(at), name), np.full(len(at), label), np.full(len(at), n), at < few, part == own))
+                found.append((key.view(np.int64), np.full(len(at), name), np.full(len(at), label), np.full(len(at), n), at < few, part == own, np.full(len(at), text)))
             columns = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "class", "label", "n", "few", "own"])
+            columns[-1] = pa.array([bits.tobytes() for bits in sketches(sets)], pa.binary()).take(columns[-1])
+            yield pa.RecordBatch.from_arrays(columns, ["key", "class", "label", "n", "few", "own", "sketch"])
 
-    return texts.mapInArrow(choose, "key long, class long, label long, n long, few boolean, own boolean")
+    return texts.mapInArrow(choose, "key long, class long, label long, n long, few boolean, own boolean, sketch binary")
 
 
 def _meeting(similarity: float):
-    """Candidates from different groups among rows sorted by shingle."""
+    """Candidates from different groups among rows sorted by shingle, without pairs whose sketches differ too much."""
     percent = round(100 * similarity)
 
+    def may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(x), bool)
+        for at in range(0, len(x), 1 << 16):
+            a, b = x[at : at + (1 << 16)], y[at : at + (1 << 16)]
+            differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+            out[at : at + len(a)] = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+        return out
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in chain(batches, [None]):
             rows = held
             if batch is not None:
-                new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+                new = [c.to_numpy(zero_copy_only=False) for c in batch.columns[:-1]]
+                new.append(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(batch.num_rows, -1))
                 rows = [np.concatenate(x) for x in zip(held, new, strict=True)] if held else new
             if not rows or not len(rows[0]):
                 continue
             # The last shingle's rows may go on in the next batch.
             end = len(rows[0]) if batch is None else int(np.searchsorted(rows[0], rows[0][-1]))
             held = [x[end:] for x in rows]
-            key, ids, groups, sizes, few, own = (x[:end] for x in rows)
+            key, ids, groups, sizes, few, own, bits = (x[:end] for x in rows)
             if not end:
                 continue
             starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
@@ -230,6 +251,8 @@ def _meeting(similarity: float):
                 larger = (sizes[y] > sizes[x]) | ((sizes[y] == sizes[x]) & (ids[y] > ids[x]))
                 good = own[y] & larger & (groups[x] != groups[y]) & (percent * sizes[y] <= 100 * sizes[x])
                 x, y = x[good], y[good]
+                good = may_be_similar(x, y, sizes, bits)
+                x, y = x[good], y[good]
                 a, b = np.where(ids[x] < ids[y], (x, y), (y, x))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], ids[b], groups[a], groups[b], key[a])], ["a", "b", "a_label", "b_label", "place"])
 
