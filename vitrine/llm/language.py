@@ -15,8 +15,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,9 +107,9 @@ def train(docs: DataFrame, learn: Column | None = None, per_language: int = 500)
         features = text_features(batch.column("text"))
         return {"lang": batch.column("lang"), "features": pa.array(list(features), pa.list_(pa.float32()))}
 
-    folder = new_run_dir(docs.sparkSession, "language")
-    map_batches(sample, vectors, "lang string, features array<float>").coalesce(4).write.parquet(folder)
-    examples = docs.sparkSession.read.parquet(folder).withColumn("features", array_to_vector("features"))
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "language")
+    map_batches(sample, vectors, "lang string, features array<float>").write.parquet(folder)
+    examples = spark.read.parquet(folder)
     known = sorted(r.lang for r in examples.select("lang").distinct().collect())  # a row for each language
     if not known:
         return None
@@ -119,16 +117,39 @@ def train(docs: DataFrame, learn: Column | None = None, per_language: int = 500)
     for lang in known:
         families.setdefault(_FAMILY.get(lang, lang), []).append(lang)
 
-    def choice(groups: dict[str, list[str]]) -> Choice:
-        columns = [np.zeros((FEATURES + 1, 0))]
-        for a, b in combinations(groups, 2):
-            rows = examples.filter(F.col("lang").isin(groups[a] + groups[b]))
-            labelled = rows.select("features", F.col("lang").isin(groups[a]).cast("double").alias("label"))
-            fitted = LinearSVC(maxIter=30, regParam=1e-3, standardization=False).fit(labelled)
-            columns.append(np.append(fitted.coefficients.toArray(), fitted.intercept)[:, None])
-        return Choice(list(groups), np.hstack(columns))
+    # Each two classes are separated by a task of its own, from the examples of their languages.
+    choices = [families, *({x: [x] for x in langs} for langs in families.values())]
+    pairs = [(i, a, b) for i, groups in enumerate(choices) for a, b in combinations(groups, 2)]
+    sides = [(lang, p, first) for p, (i, *ends) in enumerate(pairs) for end, first in zip(ends, (True, False), strict=True) for lang in choices[i][end]]
+    table = spark.createDataFrame(sides, "lang string, pair int, first boolean")
+    fitted = examples.join(F.broadcast(table), "lang").groupBy("pair").applyInArrow(_separate, "pair int, weights array<double>")
+    weights = {r.pair: r.weights for r in fitted.collect()}  # a row for each two classes
+    found = [[np.zeros((FEATURES + 1, 0)), *(np.array(weights[p])[:, None] for p, pair in enumerate(pairs) if pair[0] == i)] for i in range(len(choices))]
+    family, *languages = (Choice(list(groups), np.hstack(columns)) for groups, columns in zip(choices, found, strict=True))
+    return LanguageModel(family, languages)
 
-    return LanguageModel(choice(families), [choice({x: [x] for x in langs}) for langs in families.values()])
+
+def _separate(rows: pa.Table) -> pa.Table:
+    """Fit one linear support vector machine to the rows of a pair of classes."""
+    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    weights = fit_margin(features, np.where(rows["first"].to_numpy(), 1, -1))
+    return pa.table({"pair": rows["pair"][:1], "weights": pa.array([weights], pa.list_(pa.float64()))})
+
+
+def fit_margin(features: np.ndarray, side: np.ndarray, decay: float = 1e-3, steps: int = 300) -> np.ndarray:
+    """Weights, the constant last, with the least squared hinge loss of unit vectors on sides 1 and -1.
+
+    Accelerated gradient descent; both sides count alike, however many examples they have.
+    """
+    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    share = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1)).astype(np.float32)
+    weights = ahead = np.zeros(x.shape[1], np.float32)
+    for step in range(steps):
+        short = np.maximum(1 - side * (x @ ahead), 0)
+        slope = decay * ahead - 2 * ((share * side * short).astype(np.float32) @ x)
+        new = ahead - slope / (4 + decay)
+        weights, ahead = new, new + (step / (step + 3)) * (new - weights)
+    return weights.astype(float)
 
 
 def _lettered(texts: pa.Array) -> pa.Array:
@@ -163,18 +184,20 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     return map_batches(keyed(docs), predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows whose text has a recognisable language, which fills ``lang`` where it is null.
+def keep_identified(docs: DataFrame, model: LanguageModel | None, certain: float = 0.95) -> DataFrame:
+    """The rows whose text has a recognisable language, with that language as ``lang``.
 
-    Rows with a null text or one without letters go; if there is no model,
-    all others stay as they are.
+    The prediction fills a null ``lang`` and corrects another where its score
+    is at least ``certain``. Rows with a null text or one without letters go;
+    if there is no model, all others stay as they are.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             at = batch.schema.get_field_index("lang")
-            names, _ = _languages(batch.column("text"), model)
-            known = pc.coalesce(batch.column(at), pc.if_else(pc.equal(names, UNKNOWN), None, names))
+            names, scores = _languages(batch.column("text"), model)
+            named = pc.if_else(pc.equal(names, UNKNOWN), None, names)
+            known = pc.coalesce(pc.if_else(pa.array(scores >= certain), named, None), batch.column(at), named)
             yield batch.set_column(at, batch.schema.field(at), known).filter(_lettered(batch.column("text")))
 
     return docs.mapInArrow(keep, docs.schema)

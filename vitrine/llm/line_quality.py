@@ -48,20 +48,21 @@ def _per_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def repeated_words(codes: np.ndarray, starts: np.ndarray, size: int = 3) -> np.ndarray:
     """Per text, the words that stand in a window of ``size`` words found twice or more in it.
 
-    Windows are compared by a 64-bit hash of their words' codes and their text.
+    Windows are sorted by a hash, and neighbours with one hash are compared word by word.
     """
     out = np.zeros(len(codes), bool)
     if len(codes) >= size:
         owner = np.repeat(np.arange(len(starts) - 1, dtype=np.uint64), np.diff(starts))
         number = len(codes) - size + 1
-        whole = owner[:number] == owner[size - 1 :]
-        key = owner[:number]
-        for i in range(size):
-            key = (key ^ codes[i : i + number].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        key = np.zeros(number, np.uint64)
+        for part in (owner[:number], *(codes[i : i + number].astype(np.uint64) for i in range(size))):
+            key = (key ^ part) * np.uint64(0x9E3779B97F4A7C15)
             key ^= key >> np.uint64(29)
-        at = np.flatnonzero(whole)
+        at = np.flatnonzero(owner[:number] == owner[size - 1 :])
         order = at[np.argsort(key[at])]
-        same = key[order][1:] == key[order][:-1]
+        same = owner[order[1:]] == owner[order[:-1]]
+        for i in range(size):
+            same &= codes[order[1:] + i] == codes[order[:-1] + i]
         twice = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])] if len(order) else order
         for i in range(size):
             out[twice + i] = True

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import LOWERED, bit_filter, keyed, map_batches, row_key, slices, split_texts, window_hashes, word_hashes
+from vitrine.llm.words import LOWERED, bit_filter, free_name, keyed, map_batches, row_key, slices, split_texts, window_hashes, word_hashes
 from vitrine.operators.identity import connected_labels
 from vitrine.session import new_run_dir
 
@@ -319,9 +319,9 @@ def _groups(links: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row of each group of near-duplicates, with all its columns; see ``group_duplicates``."""
-    kept = group_duplicates(docs, size, similarity).filter("kept").select(F.col("key").alias("_row_key"))
-    named = docs.withColumn("_row_key", row_key())
-    return named.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    name = free_name(docs, "row_key")
+    kept = group_duplicates(docs, size, similarity).filter("kept").select(F.col("key").alias(name))
+    return docs.withColumn(name, row_key()).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:

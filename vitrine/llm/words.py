@@ -158,3 +158,10 @@ def keyed(docs: DataFrame, id_column: str = "doc_id", *more: Column | str) -> Da
 def row_key(name: str = "row") -> Column:
     """A number for a row's doc_id and text, the same wherever it is computed; equal rows share it."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias(name)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the table already has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
