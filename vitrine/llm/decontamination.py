@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import ALPHANUMERIC, bit_filter, keyed, map_batches, row_key, split_texts, window_hashes, word_hashes
+from vitrine.llm.words import ALPHANUMERIC, bit_filter, free_name, keyed, map_batches, row_key, split_texts, window_hashes, word_hashes
 from vitrine.session import new_run_dir
 
 #: Places of the words that each seed compares, from the start of its window.
@@ -54,8 +54,9 @@ def _seed_hashes(batch: pa.RecordBatch, passes: Callable[[np.ndarray], np.ndarra
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:
     """The rows, with all columns, whose texts hold no benchmark item; see ``find_passages``."""
-    found = _aligned(docs, benchmark, least).select(F.col("row").alias("_row_key")).distinct()
-    return docs.withColumn("_row_key", row_key()).join(found, "_row_key", "left_anti").drop("_row_key")
+    name = free_name(docs, "row_key")
+    found = _aligned(docs, benchmark, least).select(F.col("row").alias(name)).distinct()
+    return docs.withColumn(name, row_key()).join(found, name, "left_anti").drop(name)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.words import gather, keyed, map_batches, slices, split_texts, word_hashes
+from vitrine.llm.words import added_arrays, gather, keyed, map_batches, slices, split_texts, word_hashes
 from vitrine.session import new_run_dir
 
 SLOTS, WIDTH = 8192, 32
@@ -29,8 +29,6 @@ FEATURES = 2 * WIDTH + 1
 NEAR = 2
 #: Slots that are added up together; each task sends one row for each such part.
 PART = 1024
-#: Rows of one part are first added up in so many groups of tasks.
-SPREAD = 32
 _RANDOM = np.random.default_rng(11)
 _PLACES = _RANDOM.integers(0, WIDTH, (SLOTS, 2))
 _SIGNS = _RANDOM.choice([-1.0, 1.0], (SLOTS, 2))
@@ -61,26 +59,10 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())], ["part", "sums"])
 
 
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each part, however many come in."""
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
-            totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_buffer(), np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(totals.keys(), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["part", "sums"]
-    )
-
-
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """A unit vector for each slot, from all texts; zeros for a slot without words. Its size is fixed."""
-    schema = "part int, sums binary"
-    sums = docs.select("text").mapInArrow(_neighbour_sums, schema).withColumn("group", F.spark_partition_id() % SPREAD)
-    few = sums.repartition("part", "group").select("part", "sums").mapInArrow(_added, schema)
-    rows = few.repartition("part").mapInArrow(_added, schema).collect()  # SLOTS / PART rows
-    total = np.zeros((SLOTS // PART, PART * WIDTH))
-    for part, sums in rows:
-        total[part] = np.frombuffer(sums, np.int64)
+    sums = added_arrays(docs.select("text").mapInArrow(_neighbour_sums, "part int, sums binary"))
+    total = np.concatenate([sums.get(part, np.zeros(PART * WIDTH)) for part in range(SLOTS // PART)])
     vectors = total.reshape(SLOTS, WIDTH)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 

@@ -165,3 +165,24 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in map(str.lower, df.columns):
         name += "_"
     return name
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each part, however many come in."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums"), strict=True):
+            totals[part] = totals.get(part, 0) + np.frombuffer(sums.as_buffer(), np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(totals.keys(), pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())], ["part", "sums"]
+    )
+
+
+def added_arrays(rows: DataFrame, groups: int = 32) -> dict[int, np.ndarray]:
+    """The sum of all arrays of 64-bit integers (part, sums) by part. There must be few parts of a fixed size.
+
+    Rows are first added up in ``groups`` groups of tasks, so no task gets all of them.
+    """
+    schema = "part int, sums binary"
+    few = rows.withColumn("group", F.spark_partition_id() % groups).repartition("part", "group").select("part", "sums").mapInArrow(_added, schema)
+    return {part: np.frombuffer(sums, np.int64) for part, sums in few.repartition("part").mapInArrow(_added, schema).collect()}
