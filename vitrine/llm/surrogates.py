@@ -1,7 +1,8 @@
 """Replacing personal data by surrogates that look alike.
 
-Each distinct e-mail address, network address, card or phone number and
-titled name gets one replacement, drawn from a keyed hash. It keeps the type,
+Each distinct e-mail address, network address, card or phone number, and each
+given name and surname of titled names gets one replacement, drawn from a keyed
+hash. It keeps the type,
 the format, the script and, for names, the gender, so texts still read
 naturally. The same entity has the same surrogate in all texts, different
 entities have different ones, and none is an entity that really occurs.
@@ -55,42 +56,51 @@ def entity_type(value: Column) -> Column:
     )
 
 
-def normal_form(value: Column, kind: Column) -> Column:
-    """What two mentions of one entity have in common: letter case, spacing, separators and titles don't count."""
+def parts(value: Column, kind: Column) -> Column:
+    """The entities that a mention names: given name and surname of a person, else one.
+
+    Each has a kind and its normal form, which two mentions of one entity have
+    in common: letter case, spacing, separators and titles don't count.
+    """
+    words = F.split(F.lower(value), " ")
+    surname = F.struct(F.lit("surname").alias("kind"), F.element_at(words, -1).alias("normal"))
+    given = F.struct(kind.alias("kind"), words[1].alias("normal"))
+    digits = F.struct(kind.alias("kind"), F.regexp_replace(value, r"\D", "").alias("normal"))
     return (
-        F.when(kind.isin("card", "phone"), F.regexp_replace(value, r"\D", ""))
-        .when(kind.isin("female", "male"), F.lower(F.regexp_replace(value, r"^\S+ ", "")))
-        .otherwise(F.lower(value))
+        F.when(kind.isin("card", "phone"), F.array(digits))
+        .when(~kind.isin("female", "male"), F.array(F.struct(kind.alias("kind"), F.lower(value).alias("normal"))))
+        .when(F.size(words) > 2, F.array(given, surname))
+        .otherwise(F.array(surname))
     )
 
 
-def _word(digest: Column, start: int, length: int, script: Column) -> Column:
+def _word(digest: Column, length: Column, script: Column) -> Column:
     """A word of ``length`` syllables that hexadecimal digits of the digest choose."""
-    chosen = [F.conv(F.substring(digest, start + i, 1), 16, 10).cast("int") for i in range(length)]
     tables = {k: F.array(*map(F.lit, v.split())) for k, v in SYLLABLES.items()}
-    return F.concat(*(F.when(script == "cyrillic", tables["cyrillic"][i]).otherwise(tables["latin"][i]) for i in chosen))
+    table = F.when(script == "cyrillic", tables["cyrillic"]).otherwise(tables["latin"])
+    chosen = F.transform(F.sequence(F.lit(1), length), lambda i: F.get(table, F.conv(F.substring(digest, i, F.lit(1)), 16, 10).cast("int")))
+    return F.array_join(chosen, "")
 
 
 def surrogate(kind: Column, normal: Column, attempt: Column, key: str) -> Column:
-    """The replacement of an entity, in normal form."""
+    """The replacement of an entity, in normal form.
 
-    def digest(of: Column) -> Column:
-        return F.sha2(F.concat_ws("\x00", F.lit(key), kind, of, attempt.cast("string")), 256)
-
-    whole = digest(normal)
-    digits = F.translate(whole, "abcdef", "172839")
-    octet = [(F.conv(F.substring(whole, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
+    Words grow by a syllable with each attempt, so there are enough for any
+    number of entities.
+    """
+    digest = F.sha2(F.concat_ws("\x00", F.lit(key), kind, normal, attempt.cast("string")), 256)
+    digits = F.translate(F.reverse(digest), "abcdef", "172839")
+    octet = [(F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string") for i in range(4)]
     script = F.when(normal.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    # A surname depends on itself alone, so it stays the same with and without a given name.
-    last = _word(digest(F.element_at(F.split(normal, " "), -1)), 1, 5, script)
+    longer = F.least(attempt, F.lit(40))
     gender = F.when(kind == "female", 0).otherwise(1)
     ending = reduce(lambda c, s: F.when(script == s, F.array(*map(F.lit, ENDINGS[s]))[gender]).otherwise(c), ENDINGS, F.lit(""))
-    name = F.when(normal.contains(" "), F.concat(_word(whole, 9, 3, script), ending, F.lit(" "), last)).otherwise(last)
     return (
-        F.when(kind == "email", F.concat(_word(whole, 1, 3, F.lit("latin")), F.lit("."), F.substring(digits, 20, 8), F.lit("@example.org")))
+        F.when(kind == "email", F.concat(_word(digest, longer + 3, F.lit("latin")), F.lit("."), F.substring(digits, 1, 8), F.lit("@example.org")))
         .when(kind == "address", F.concat_ws(".", *octet))
-        .when(kind.isin("card", "phone"), F.concat(F.substring(normal, 1, 1), F.substring(digits, 2, F.length(normal) - 1)))
-        .otherwise(name)
+        .when(kind.isin("card", "phone"), F.concat(F.substring(normal, 1, 1), F.substring(digits, F.lit(2), F.length(normal) - 1)))
+        .when(kind == "surname", _word(digest, longer + 5, script))
+        .otherwise(F.concat(_word(digest, longer + 3, script), ending))
     )
 
 
@@ -139,7 +149,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     The same ``key`` gives the same surrogates again. Null and empty texts and
     texts without personal data stay as they are, whatever the other columns
-    hold; rows are independent, and repeated ones stay repeated.
+    hold; rows are independent, and repeated ones stay repeated. A surname has the
+    same surrogate with and without a given name and with any title. An empty
+    table gives no rows.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "surrogates")
     has_any = F.coalesce(F.col("text").rlike(PERSONAL), F.lit(False))
@@ -149,11 +161,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = spark.read.parquet(folder)
 
     mentions = found.select("row", F.posexplode("found").alias("place", "value")).withColumn("kind", entity_type(F.col("value")))
-    mentions = mentions.withColumn("normal", normal_form(F.col("value"), F.col("kind")))
-    mapping = assign_surrogates(mentions.select("kind", "normal").distinct(), key)
-    written = in_format(F.col("value"), F.col("kind"), F.col("surrogate"))
-    replaced = mentions.join(mapping, ["kind", "normal"]).select("row", F.struct("place", written.alias("new")).alias("new"))
-    by_row = replaced.groupBy("row").agg(F.array_sort(F.collect_list("new")).alias("new"))  # as many as the text has mentions
+    named = mentions.select("row", "place", "value", F.col("kind").alias("type"), F.posexplode(parts(F.col("value"), F.col("kind"))).alias("part", "entity"))
+    named = named.select("row", "place", "value", "type", "part", "entity.*")
+    mapping = assign_surrogates(named.select("kind", "normal").distinct(), key)
+    whole_new = F.array_join(F.array_sort(F.collect_list(F.struct("part", "surrogate")))["surrogate"], " ")
+    renamed = named.join(mapping, ["kind", "normal"]).repartition("row").groupBy("row", "place", "value", "type").agg(whole_new.alias("surrogate"))
+    written = in_format(F.col("value"), F.col("type"), F.col("surrogate"))
+    by_row = renamed.select("row", F.struct("place", written.alias("new")).alias("new")).groupBy("row").agg(F.array_sort(F.collect_list("new")).alias("new"))  # as many as the text has mentions
     between = F.split(F.col("doc.text"), PERSONAL, -1)
     ends = F.concat(F.col("new.new"), F.array(F.lit("")))
     text = F.array_join(F.flatten(F.zip_with(between, ends, lambda a, b: F.array(a, b))), "")
