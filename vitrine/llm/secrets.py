@@ -7,7 +7,7 @@ from credentials that only one owner has. Everything is Spark SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.words import keyed
@@ -24,34 +24,29 @@ MORE_KINDS = {
     "pem": (r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 20),
     "signed": (r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 30),
 }
-SPAN = "array<struct<start:long,rank:int,kind:string,stop:long,value:long>>"
+PIECES = "array<struct<rank:int,place:int,gap:int,length:int,value:bigint,kept:boolean>>"
 
 
-def spans(kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
-    """All places of one kind, leftmost first and without overlaps, counted in characters.
+def pieces(rank: int, pattern: str, group: int, least: int) -> Column:
+    """All matches of one kind, leftmost first and without overlaps.
 
-    Splitting at the pattern gives the text between the matches, and lengths
-    of both add up to each match's start.
+    Each has its own length and that of the text between it and the match
+    before, in characters; added up along the text, they give its place.
     """
     text, regex = F.col("text"), F.lit(pattern)
-    pieces = F.arrays_zip(
+    matches = F.arrays_zip(
         F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.regexp_extract_all(text, regex, F.lit(0)).alias("whole"),
+        F.transform(F.regexp_extract_all(text, regex, F.lit(0)), F.length).alias("length"),
         F.regexp_extract_all(text, regex, F.lit(group)).alias("value"),
     )
-    nothing = F.array().cast(SPAN)
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        stop = start + F.length(piece["whole"])
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), stop.alias("stop"), F.xxhash64(piece["value"]).alias("value")
-        )
-        found = F.when(F.length(piece["value"]) >= least, F.concat(done["found"], F.array(span))).otherwise(done["found"])
-        return F.struct(stop.alias("at"), found.cast(SPAN).alias("found"))
+    def described(match: Column, place: Column) -> Column:
+        value = match["value"]
+        return F.struct(F.lit(rank), place, match["gap"], match["length"], F.xxhash64(value), F.length(value) >= least)
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(nothing)
+    # The text after the last match has a gap only.
+    found = F.filter(F.transform(matches, described).cast(PIECES), lambda piece: piece["length"].isNotNull())
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(PIECES))
 
 
 def find_secrets(docs: DataFrame, repository: str, owner: str, copied_by: int = 3) -> DataFrame:
@@ -62,27 +57,32 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, copied_by: int =
     Returns doc_id, spans (start, kind, stop and the value's hash, by start,
     then in the order of the kinds), n_live and n_copied. A null text counts as
     empty; null repositories and owners are not counted; rows are searched each
-    for itself; other columns are ignored.
+    for itself; other columns are ignored; an empty table gives no rows.
     """
-    kinds = enumerate((BASE_KINDS | MORE_KINDS).items())
-    found = F.array_sort(F.concat(*(spans(kind, i, *rule) for i, (kind, rule) in kinds)))
+    kinds = BASE_KINDS | MORE_KINDS
     named = keyed(docs, "doc_id", F.col(repository).cast("string").alias("repository"), F.col(owner).cast("string").alias("owner"))
     folder = new_run_dir(docs.sparkSession, "secrets")
-    searched = named.withColumn("text", F.coalesce("text", F.lit(""))).select("doc_id", "repository", "owner", found.alias("spans"))
+    found = F.concat(*(pieces(rank, *rule) for rank, rule in enumerate(kinds.values())))
+    searched = named.withColumn("text", F.coalesce("text", F.lit(""))).select("doc_id", "repository", "owner", found.alias("pieces"))
     searched.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     searched = docs.sparkSession.read.parquet(folder)
 
-    candidates = searched.select("row", "repository", "owner", F.explode("spans.value").alias("value"))
-    frequency = candidates.groupBy("value").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"))
+    values = searched.select("repository", "owner", F.explode("pieces").alias("piece")).filter("piece.kept")
+    frequency = values.groupBy("piece.value").agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners"))
     copied = (F.col("owners") >= copied_by) & (F.col("repositories") >= copied_by)
+
+    before = Window.partitionBy("row", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    matches = searched.select("row", F.inline("pieces")).withColumn("stop", F.sum(F.col("gap") + F.col("length")).over(before)).filter("kept")
+    kind = F.array(*map(F.lit, kinds))[F.col("rank")]
+    span = F.struct((F.col("stop") - F.col("length")).alias("start"), "rank", kind.alias("kind"), "stop", "value")
     per_row = (
-        candidates.groupBy("row", "value")
-        .agg(F.count("*").alias("n"))
-        .join(frequency, "value")
+        matches.join(frequency.select("value", copied.alias("copied")), "value")
         .groupBy("row")
-        .agg(F.sum(F.when(copied, 0).otherwise(F.col("n"))).alias("n_live"), F.sum("n").alias("n"))
+        .agg(F.array_sort(F.collect_list(span)).alias("spans"), F.count_if(~F.col("copied")).alias("n_live"), F.count_if("copied").alias("n_copied"))
     )
-    live = F.coalesce("n_live", F.lit(0))
+    nothing = per_row.schema["spans"].dataType
     return searched.join(per_row, "row", "left").select(
-        "doc_id", "spans", live.alias("n_live"), (F.coalesce("n", F.lit(0)) - live).alias("n_copied")
+        "doc_id",
+        F.coalesce("spans", F.array().cast(nothing)).alias("spans"),
+        *(F.coalesce(n, F.lit(0)).alias(n) for n in ("n_live", "n_copied")),
     )
