@@ -24,7 +24,7 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Notices by label, at most 65 words each.
+#: Notices and short licence texts by label.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "released under the mit license"),
@@ -37,6 +37,32 @@ NOTICES = (
     ("cc-by-sa", "creative commons attribution sharealike 4 0 international"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do "
+        "so subject to the following conditions the above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the software the software is provided as is without warranty of any kind express or implied including "
+        "but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall the "
+        "authors or copyright holders be liable for any claim damages or other liability whether in an action of contract tort or "
+        "otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies the software is provided as is and the author "
+        "disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in no "
+        "event shall the author be liable for any special direct indirect or consequential damages or any damages whatsoever resulting "
+        "from loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in "
+        "connection with the use or performance of this software",
+    ),
+    (
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any "
+        "damages arising from the use of this software permission is granted to anyone to use this software for any purpose including "
+        "commercial applications and to alter it and redistribute it freely subject to the following restrictions",
+    ),
 )
 WINDOW = (0, 1, 2)
 #: Words that may be put into or left out of a notice at one place.
@@ -107,35 +133,41 @@ def _scan(batch: pa.RecordBatch) -> dict:
     }
 
 
-def find_licenses(docs: DataFrame, least: float = 0.6) -> DataFrame:
+def find_licenses(docs: DataFrame, least: float = 0.6, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """The licence phrases and notices in every row's whole text.
 
+    ``notices`` are pairs of a label and a text of any length, lower-case words
+    without punctuation; every task holds all of them.
+
     Returns doc_id, n_words (runs of ASCII letters, digits and characters
     beyond ASCII), n_base (places of ``PHRASES``), first_word and last_word
     (their first and last start, null without any), base_labels, labels (also
     those of notices of which at least the share ``least`` was found) and
     score, the largest such share, 1 for a phrase, 0 if nothing was found.
     Labels are sorted and joined by commas. A null text counts as empty; rows
-    are scanned each for itself; other columns are ignored.
+    are scanned each for itself; other columns are ignored; an empty table gives
+    no rows.
     """
     spark = docs.sparkSession
     scanned = map_batches(keyed(docs).withColumn("row", F.monotonically_increasing_id()), _scan, SCANNED)
-    # The notices are a constant of this module, so broadcasting them is safe at any size of input.
-    matched = scanned.join(F.broadcast(notice_grams(spark)), "gram", "left").filter("gram is null or notice is not null")
+    # The notices don't grow with the input, so broadcasting them is safe at any size of it.
+    matched = scanned.join(F.broadcast(notice_grams(spark, notices)), "gram", "left").filter("gram is null or notice is not null")
     folder = new_run_dir(spark, "licenses")
     matched.write.parquet(folder)
     matched = spark.read.parquet(folder)
 
+    # The places found are the bits of one number for each 64 places of a notice.
+    notice, block = ("row", "notice", "label", "size"), F.expr("place div 64").alias("block")
     diagonals = (
         matched.filter("notice is not null")
-        .groupBy("row", "notice", "label", "size", (F.col("position") - F.col("place")).alias("diagonal"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place as int))")).alias("places"))
+        .groupBy(*notice, block, (F.col("position") - F.col("place")).alias("diagonal"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("places"))
     )
-    along = Window.partitionBy("row", "notice").orderBy("diagonal")
+    along = Window.partitionBy("row", "notice").orderBy("diagonal", "block")
     apart = F.when(F.col("diagonal") - F.lag("diagonal").over(along) <= SHIFT, 0).otherwise(1)
     copies = diagonals.withColumn("apart", apart).withColumn("copy", F.sum("apart").over(along))
-    share = F.bit_count(F.bit_or("places")) / F.col("size")
-    verified = copies.groupBy("row", "notice", "label", "size", "copy").agg(share.alias("share")).filter(F.col("share") >= least)
+    blocks = copies.groupBy(*notice, "copy", "block").agg(F.bit_count(F.bit_or("places")).alias("n"))
+    verified = blocks.groupBy(*notice, "copy").agg((F.sum("n") / F.col("size")).alias("share")).filter(F.col("share") >= least)
     found = verified.groupBy("row").agg(F.collect_set("label").alias("found"), F.max("share").alias("share"))
 
     labels = F.array_sort(F.array_union("base_labels", F.coalesce("found", F.array().cast("array<string>"))))
