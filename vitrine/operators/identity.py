@@ -16,7 +16,7 @@ changes, so the result is exact however long the chains are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions import clean_cpf
@@ -26,9 +26,14 @@ from vitrine.session import cut_lineage
 IDENTITY_EMAIL = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\n?\z"
 
 
+def identity_email(c: str) -> Column:
+    """The address in lower case, or NULL if the value is none."""
+    return F.when(F.col(c).rlike(IDENTITY_EMAIL), F.rtrim(F.lower(c), F.lit("\n")))
+
+
 def identity_links(users: DataFrame) -> DataFrame:
     """Distinct (user_id, identifier) pairs from normalised e-mails and CPFs."""
-    email = F.when(F.col("email").rlike(IDENTITY_EMAIL), F.concat(F.lit("e:"), F.rtrim(F.lower("email"), F.lit("\n"))))
+    email = F.concat(F.lit("e:"), identity_email("email"))
     cpf = F.concat(F.lit("c:"), clean_cpf("cpf"))
     return (
         users.select("user_id", F.array(email, cpf).alias("ids"))

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.times import parse_minute_time
-from vitrine.operators import baskets, cleaning, identity, orders, quality, reports, sketches, staging, star, timelines, versions
-from vitrine.plans import delivery, demand, etl, history, incremental, landing, models, warehouse
+from vitrine.operators import baskets, cleaning, cube, identity, orders, quality, reports, sketches, staging, star, timelines, versions
+from vitrine.plans import customers, delivery, demand, etl, history, incremental, landing, models, warehouse
 from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
 from vitrine.sources import files
@@ -300,6 +300,11 @@ def order_line_fact(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(lines.schema.add("rejected", "boolean")).parquet(path).filter("not rejected").drop("rejected", "reason")
 
 
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by period, price tier and payment method with every subtotal."""
+    return cube.sales_cube(order_line_fact(spark, folder), _conform_products(spark, folder))
+
+
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean_orders(spark, folder)
     calendar = star.calendar_from_orders(clean)
@@ -416,6 +421,13 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.load_warehouse(spark, folder, new_run_dir(spark, "warehouse"))
 
 
+def reload_rejected_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that the warehouse load refused, tried again with the next user export."""
+    root = new_run_dir(spark, "warehouse")
+    warehouse.load_warehouse(spark, folder, root)
+    return warehouse.reload_rejected(t.users(spark, folder).unionByName(t.next_users(spark, folder)), root)
+
+
 def build_and_test_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.build_and_test_models(spark, folder, new_run_dir(spark, "models"), AS_OF)
 
@@ -444,6 +456,11 @@ def user_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return identity.user_identity_clusters(t.users(spark, folder))
 
 
+def customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One record for each real customer, with the orders of all their accounts."""
+    return customers.build_customer_master(t.users(spark, folder), t.orders(spark, folder), new_run_dir(spark, "customers"))
+
+
 def approx_unique_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_unique_customers_by_month(t.orders(spark, folder))
 

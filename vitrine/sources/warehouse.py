@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -81,6 +82,25 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return done[-1] if done else None
 
 
+def table_paths(spark: SparkSession, root: str, version: str, name: str) -> list[str]:
+    """The folders that make up table ``name`` of a version: its own, and those it takes over from earlier ones."""
+    base = f"{root}/versions"
+    own = [f"{base}/{version}/{name}"] if exists(spark, f"{base}/{version}/{name}") else []
+    if not exists(spark, f"{base}/{version}/taken_over"):
+        return own
+    # A row for each earlier version that a table still has rows in.
+    earlier = spark.read.parquet(f"{base}/{version}/taken_over").filter(F.col("table_name") == name).collect()
+    return own + [f"{base}/{r.version}/{name}" for r in earlier]
+
+
+def take_over(spark: SparkSession, root: str, version: str, names: Iterable[str]) -> None:
+    """Let ``version`` hold all rows of the current version's tables ``names`` without writing them again."""
+    current, rows = current_version(spark, root), []
+    for name in names:
+        rows += [(name, path.split("/")[-2]) for path in table_paths(spark, root, current, name)]
+    stage_tables(root, version, {"taken_over": spark.createDataFrame(rows, "table_name string, version string").coalesce(1)})
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Table ``name`` of the current version; empty with ``schema`` if none is committed."""
     version = current_version(spark, root)
@@ -88,7 +108,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
         if schema is None:
             raise FileNotFoundError(f"no committed version under {root}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/versions/{version}/{name}")
+    return spark.read.parquet(*table_paths(spark, root, version, name))
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> str:
