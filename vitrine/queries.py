@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.times import parse_minute_time
 from vitrine.operators import baskets, cleaning, cube, identity, orders, quality, reports, sketches, staging, star, timelines, versions
-from vitrine.plans import customers, delivery, demand, etl, history, incremental, landing, models, warehouse
+from vitrine.plans import customers, delivery, demand, etl, history, incremental, landing, models, retention, warehouse
 from vitrine.schemas import TEXT_BOUNDS
 from vitrine.session import new_run_dir
 from vitrine.sources import files
@@ -485,6 +485,11 @@ def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.product_demand_forecast(spark, t.products(spark, folder), monthly, new_run_dir(spark, "demand"), dt.date(2025, 10, 1))
 
 
+def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Which buyers will order from October to December 2025, learned from the orders before."""
+    return retention.repeat_purchase_model(spark, t.orders(spark, folder), new_run_dir(spark, "retention"), dt.date(2025, 10, 1))
+
+
 def stream_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "stream_landed")
     lines = t.landed_lines(spark, folder).filter(F.col("file_name").contains("/pedidos_raw/"))
