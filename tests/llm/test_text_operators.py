@@ -6,12 +6,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm import decontamination, language, licenses, line_quality, mixing, near_duplicates, packing, secrets, surrogates, token_files
+from vitrine.llm import decontamination, language, licenses, line_quality, mixing, near_duplicates, packing, secrets, surrogates, token_files, word_order
 from vitrine.llm.tokens import default_tokenizer
+from vitrine.llm.words import LOWERED, split_texts
 
 PROSE = "the quick brown fox jumps over the lazy dog while seven wizards quietly brew tea near an old stone bridge"
 # Invented texts; the credentials and addresses in them are made up for the test.
@@ -223,6 +225,29 @@ def test_scores(docs):
     assert all(r.score < 0 and np.isfinite(r.score) for r in got.values())
 
 
+def test_word_order_is_learned_from_all_texts(spark):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id doc_id", "concat_ws(' ', 'a', if(id % 3 = 0, 'b', 'c'), id % 7, 'a', if(id % 2 = 0, 'd', 'b')) text")
+    order = word_order.train(docs, F.lit(True), list("abcd"))
+    learner = word_order.Learner(order.counts)
+    learner.learn(word_order.Contexts(split_texts(docs.select("text").toArrow()["text"], LOWERED), order.numbered))
+    assert learner.learned == 6 * 3000
+    np.testing.assert_allclose(order.weights, learner.weights, rtol=1e-5)
+
+
+def test_many_words_that_begin_alike_are_split_with_the_same_counts(monkeypatch):
+    numbers = np.random.default_rng(0).integers(0, 3**8, 2000)
+    words = sorted({b"abc", b"b", b"http", *(b"http://x" + np.base_repr(n, 3).encode() for n in numbers)})
+    counts = np.arange(len(words)) % 5
+    whole = mixing.Bits(words, counts.astype(float))
+    monkeypatch.setattr(mixing, "TOGETHER", 50)
+    batch = pa.RecordBatch.from_pydict({"word": [w.decode() for w in words], "n": counts})
+    chunks = list(mixing._chunks([batch]))
+    assert [w for c in chunks for w in c.words] == words and max(len(c.words) for c in chunks) <= 50
+    parts = [mixing.Bits(*c) for c in chunks]
+    for name in ("zeros", "ones"):
+        np.testing.assert_array_equal(np.concatenate([getattr(p, name) for p in parts]), getattr(whole, name))
+
+
 def test_long_beginnings_of_words_are_counted():
     words = sorted([b"x" * 60 + b"a", b"x" * 60 + b"b", b"x" * 60, b"xy", b"z"])
     bits = mixing.Bits(words, np.array([2.0, 3.0, 5.0, 7.0, 11.0]))

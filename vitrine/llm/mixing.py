@@ -21,6 +21,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
+from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,8 @@ TABLE_BITS = 21
 CONTEXTS = (1, 2, 3, 4)
 #: Beginnings of words are counted within groups that share so many bytes.
 GROUPED = 4
+#: Words, and their bytes, that are spelled together; groups with more are split where their words part.
+TOGETHER, TOGETHER_BYTES = 20_000, 1 << 19
 #: Most frequent words, whose scores every task holds; others are joined.
 FREQUENT = 1 << 17
 #: A gate for each of the first places in a word, then one for each range of a beginning's count.
@@ -54,9 +59,13 @@ def _squash(x: np.ndarray) -> np.ndarray:
 
 
 class Bits:
-    """The bits of some words in sorted order, each with its contexts' slots and its beginning's counts."""
+    """The bits of some words in sorted order, each with its contexts' slots and its beginning's counts.
 
-    def __init__(self, words: list[bytes], counts: np.ndarray):
+    If these are a part of the words that begin alike, ``shared`` has the zeros
+    and ones of all of those for each bit from byte ``GROUPED`` on that the part shares.
+    """
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, shared: np.ndarray | None = None):
         lengths = np.array([len(w) + 1 for w in words])
         self.starts = np.concatenate([[0], np.cumsum(lengths)])
         text = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint32)
@@ -74,6 +83,8 @@ class Bits:
         self.slots = np.stack(slots, -1)
         self.count, self.place = counts[word], place
         self._beginnings(text, place, word, counts)
+        for i, (zeros, ones) in enumerate(() if shared is None else shared, GROUPED):
+            self.zeros[self.starts[:-1] + i], self.ones[self.starts[:-1] + i] = zeros, ones
 
     def _beginnings(self, text: np.ndarray, place: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
         """How often known words continue each beginning with 0 and with 1.
@@ -123,25 +134,65 @@ class Bits:
         return out, np.where(self.place[:, None] < GROUPED, self.place[:, None], by_count)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], most: int = 20_000) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Words in sorted order with their counts; words that begin alike stay together."""
-    words, counts = [], []
+class Chunk(NamedTuple):
+    words: list[bytes]
+    counts: np.ndarray
+    shared: np.ndarray | None = None
+
+
+def _parted(words: list[bytes], counts: np.ndarray) -> Iterator[Chunk]:
+    """Split words that begin alike where they part, until few enough are left together."""
+    waiting = [Chunk(words, counts, np.zeros((0, 2, 8)))]
+    while waiting:
+        words, counts, shared = waiting.pop()
+        if len(words) == 1 or (len(words) <= TOGETHER and sum(map(len, words)) <= TOGETHER_BYTES):
+            yield Chunk(words, counts, shared)
+            continue
+        # All words go on alike for some bytes, then differ in one; a space ends a word.
+        alike = np.frombuffer(commonprefix(words)[GROUPED + len(shared) :], np.uint8)
+        depth = GROUPED + len(shared) + len(alike)
+        following = np.array([w[depth] if len(w) > depth else 32 for w in words])
+        by_byte = np.bincount(following, counts, 256)
+        ones = np.unpackbits(alike[:, None], axis=1) * counts.sum()
+        shared = np.concatenate([shared, np.stack([counts.sum() - ones, ones], 1)])
+        starts = np.flatnonzero(np.diff(following, prepend=-1, append=-1))
+        for start, stop in reversed(list(pairwise(starts))):
+            bits = [by_byte.reshape(1 << place, 2, -1).sum(-1)[following[start] >> 8 - place] for place in range(8)]
+            waiting.append(Chunk(words[start:stop], counts[start:stop], np.concatenate([shared, np.transpose(bits)[None]])))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    """Words in sorted order with their counts. Words that begin alike stay together, unless these alone are too many."""
+    words, counts, begun, size = [], [], 0, 0  # the last words that begin alike start at ``begun``
+
+    def filled() -> Iterator[Chunk]:
+        n = np.array(counts, np.float64)
+        if len(words) <= TOGETHER and size <= TOGETHER_BYTES:
+            yield Chunk(words, n)
+            return
+        if begun:
+            yield Chunk(words[:begun], n[:begun])
+        yield from _parted(words[begun:], n[begun:])
+
     for batch in batches:
         for word, count in zip(batch.column("word").cast(pa.binary()).to_pylist(), batch.column("n").to_pylist(), strict=True):
-            if len(words) >= most and word[:GROUPED] != words[-1][:GROUPED]:
-                yield words, np.array(counts, np.float64)
-                words, counts = [], []
+            if words and word[:GROUPED] != words[-1][:GROUPED]:
+                if len(words) >= TOGETHER or size >= TOGETHER_BYTES:
+                    yield from filled()
+                    words, counts, size = [], [], 0
+                begun = len(words)
             words.append(word)
             counts.append(count)
+            size += len(word)
     if words:
-        yield words, np.array(counts, np.float64)
+        yield from filled()
 
 
 def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What followed each hashed context, added up over a task's words."""
     total = np.zeros(2 << TABLE_BITS)
-    for words, counts in _chunks(batches):
-        bits = Bits(words, counts)
+    for chunk in _chunks(batches):
+        bits = Bits(*chunk)
         cell = bits.slots * np.uint32(2) + bits.bit[..., None]
         total += np.bincount(cell.ravel(), np.broadcast_to(bits.count[:, None, None], cell.shape).ravel(), 2 << TABLE_BITS)
     zeros, ones = total[::2], total[1::2]
@@ -245,7 +296,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     end_n, *end_scores = scores.filter("word = ''").select("n", *summed).first()
     # Numbered words are predicted from those before them; the probabilities of all others add up to the rest.
     numbered = frequent.index[(frequent["word"] != "") & (frequent["n"] > 0)][: word_order.NUMBERED]
-    order = spark.sparkContext.broadcast(word_order.train(docs, learn, ends, frequent.loc[numbered, "word"].tolist()))
+    order = spark.sparkContext.broadcast(word_order.train(docs, learn, frequent.loc[numbered, "word"].tolist()))
     spelling = frequent.loc[numbered]
     taken = [np.power(10.0, spelling["score"] + (spelling[t] if t else 0)).sum() for t in turns or [None]]
     rest_share = np.log10(np.maximum(1 - np.array(taken), LEAST))
@@ -338,8 +389,8 @@ def _word_scores(spelled: DataFrame, path: str) -> None:
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer, learned = Mixer(), 0
-        for words, counts in _chunks(batches):
-            bits = Bits(words, counts)
+        for chunk in _chunks(batches):
+            bits = Bits(*chunk)
             inputs, gates = bits.inputs(table.value, left_out=True)
             rows = np.random.default_rng(0).permutation(np.flatnonzero(bits.count > 0))
             if not len(rows):
@@ -358,12 +409,12 @@ def _word_scores(spelled: DataFrame, path: str) -> None:
     mixer = Mixer(weights, values[1 + GATES * INPUTS :].reshape(GATES, STEPS, 3))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, counts in _chunks(batches):
-            bits = Bits(words, counts)
+        for chunk in _chunks(batches):
+            bits = Bits(*chunk)
             p = mixer.refined(*bits.inputs(table.value, left_out=False))
             cost = np.log10(np.where(bits.bit, p, 1 - p)).sum(1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.binary()).cast(pa.string()), pa.array(counts.astype(np.int64)), pa.array(np.add.reduceat(cost, bits.starts[:-1]))],
+                [pa.array(chunk.words, pa.binary()).cast(pa.string()), pa.array(chunk.counts.astype(np.int64)), pa.array(np.add.reduceat(cost, bits.starts[:-1]))],
                 ["word", "n", "score"],
             )
 

@@ -4,8 +4,9 @@ The most frequent words have a number each; all others share 0. A text is so a
 row of numbers, and each is predicted bit by bit: counts after hashed contexts
 of the last one, two and three numbers give a probability each, and weights
 chosen by how often the longer contexts are known mix them in the logistic
-domain. The contexts are counted over all training texts in tables of a fixed
-size, and the weights are learned online on a bounded sample of them.
+domain. Contexts are counted over all training texts in tables of a fixed size.
+The weights are learned online on all of them as well: each task learns from its
+own texts, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ NUMBERED = (1 << BITS) - 1
 #: Slots for contexts of the last number, of the last two and of the last three.
 SLOTS = (1 << 16, 1 << 17, 1 << 17)
 _FIRST = np.cumsum([0, *SLOTS])
-#: Texts, about, that the weights are learned on.
-SAMPLE = 1_000
 GATES, INPUTS = 36, len(SLOTS) + 1
 UNTAUGHT = np.full((GATES, INPUTS), 1 / len(SLOTS))
 
@@ -54,9 +53,12 @@ class Contexts:
         two = (before[0] << 8 | before[1]) + np.uint32(1 << 24)
         self._hashes = (two * np.uint32(0x9E3779B1), (two ^ before[2] * np.uint32(0x01000193)) * np.uint32(0x85EBCA6B))
         self._last = before[0]
+        # Numbers that follow the same three have the same slots, so each such run is looked at once.
+        runs = self.number << np.uint32(24) | before[0] << np.uint32(16) | before[1] << np.uint32(8) | before[2]
+        _, self.distinct, self.run, self.times = np.unique(runs, return_index=True, return_inverse=True, return_counts=True)
 
-    def each_bit(self, part: slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each bit of the numbers in ``part``, its value and its slots, one row for each length of context."""
+    def each_bit(self, part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each bit of the numbers at ``part``, its value and its slots, one row for each length of context."""
         number = self.number[part]
         for place in range(BITS):
             node = (number | np.uint32(1 << BITS)) >> np.uint32(BITS - place)
@@ -84,46 +86,55 @@ class WordOrder(NamedTuple):
     def costs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the log10 probability of its numbers, and how many of them are 0, the end included."""
         contexts = Contexts(words, self.numbered)
-        cost = np.zeros(len(contexts.number))
+        cost = np.zeros(len(contexts.distinct))
         for at in range(0, len(cost), 1 << 17):
             part = slice(at, at + (1 << 17))
-            for bit, slots in contexts.each_bit(part):
+            for bit, slots in contexts.each_bit(contexts.distinct[part]):
                 inputs, gates = _inputs(*self.counts[:, slots])
                 signed = np.einsum("ij,ij->i", inputs, self.weights[gates]) * np.where(bit, -1, 1)
                 cost[part] -= np.logaddexp(0, np.clip(signed, -16, 16))
-        sums = np.concatenate([[0], np.cumsum(cost / np.log(10))])
+        sums = np.concatenate([[0], np.cumsum(cost[contexts.run] / np.log(10))])
         others = np.concatenate([[0], np.cumsum(contexts.number == 0)])
         return np.diff(sums[contexts.starts]), np.diff(others[contexts.starts])
 
 
-def learn_weights(contexts: Contexts, counts: np.ndarray) -> np.ndarray:
+class Learner:
     """Weights for each gate, moved along the coding cost's gradient. Each bit is left out of its own counts."""
-    weights = UNTAUGHT.copy()
-    squares = np.full(weights.shape, 1e-6)
-    bits = list(contexts.each_bit())
-    for start in range(0, len(contexts.number), 2_000):
-        part = slice(start, start + 2_000)
-        for bit, slots in bits:
-            zeros, ones = counts[:, slots[:, part]]
-            inputs, gates = _inputs(np.maximum(zeros - ~bit[part], 0), np.maximum(ones - bit[part], 0))
-            error = bit[part] - 1 / (1 + np.exp(-np.clip((inputs * weights[gates]).sum(1), -16, 16)))
-            slope = np.stack([np.bincount(gates, error * inputs[:, k], GATES) for k in range(INPUTS)], 1)
-            slope /= np.maximum(np.bincount(gates, minlength=GATES), 1)[:, None]
-            squares += slope**2
-            weights += 0.02 * slope / np.sqrt(squares)
-    return weights
-
-
-def train(docs: DataFrame, learn: Column, texts: int, numbered: list[str]) -> WordOrder:
-    """Learn from the ``texts`` rows where ``learn`` holds; ``numbered`` are the frequent words."""
+
+    def __init__(self, counts: np.ndarray):
+        self.counts, self.weights, self.learned = counts, UNTAUGHT.copy(), 0
+        self._squares = np.full(self.weights.shape, 1e-6)
+
+    def learn(self, contexts: Contexts) -> None:
+        """Learn from all numbers, in mixed order."""
+        mixed = np.random.default_rng(0).permutation(len(contexts.distinct))
+        for start in range(0, len(mixed), 2_000):
+            part = mixed[start : start + 2_000]
+            weight = contexts.times[part]
+            for bit, slots in contexts.each_bit(contexts.distinct[part]):
+                zeros, ones = self.counts[:, slots]
+                inputs, gates = _inputs(np.maximum(zeros - ~bit, 0), np.maximum(ones - bit, 0))
+                error = bit - 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", inputs, self.weights[gates]), -16, 16)))
+                error *= weight
+                slope = np.stack([np.bincount(gates, error * inputs[:, k], GATES) for k in range(INPUTS)], 1)
+                slope /= np.maximum(np.bincount(gates, weight, GATES), 1)[:, None]
+                self._squares += slope**2
+                self.weights += 0.02 * slope / np.sqrt(self._squares)
+        self.learned += len(contexts.number)
+
+
+def train(docs: DataFrame, learn: Column, numbered: list[str]) -> WordOrder:
+    """Learn from all rows where ``learn`` holds; ``numbered`` are the frequent words."""
     known = pa.array(numbered[:NUMBERED], pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, _FIRST[-1]), np.int64)
         for batch in slices(batches):
-            for bit, slots in Contexts(split_texts(batch.column("text"), LOWERED), known).each_bit():
-                for value in (0, 1):
-                    total[value] += np.bincount(slots[:, bit == value].ravel(), minlength=_FIRST[-1])
+            contexts = Contexts(split_texts(batch.column("text"), LOWERED), known)
+            for bit, slots in contexts.each_bit(contexts.distinct):
+                for value in (False, True):
+                    times = np.tile(contexts.times[bit == value], len(SLOTS))
+                    total[int(value)] += np.bincount(slots[:, bit == value].ravel(), times, _FIRST[-1]).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array([t.tobytes() for t in total])], ["part", "sums"])
 
     learned = keyed(docs.filter(learn))
@@ -132,12 +143,13 @@ def train(docs: DataFrame, learn: Column, texts: int, numbered: list[str]) -> Wo
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = pa.chunked_array([batch.column("text") for batch in batches], pa.string())
-        contexts = Contexts(split_texts(texts, LOWERED), known)
-        yield pa.RecordBatch.from_arrays([pa.array([learn_weights(contexts, shared.value).ravel()])], ["weights"])
-
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    sample = learned.filter(chance < SAMPLE / max(texts, 1)).repartition(1).sortWithinPartitions("doc_id", "text")
-    fitted = sample.mapInArrow(fit, "weights array<double>").first()
-    weights = np.array(fitted[0]).reshape(GATES, INPUTS) if fitted else UNTAUGHT
+        learner = Learner(shared.value)
+        for batch in slices(batches):
+            learner.learn(Contexts(split_texts(batch.column("text"), LOWERED), known))
+        values = np.append(learner.weights * learner.learned, learner.learned)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "value"])
+
+    cells = learned.select("text").mapInArrow(fit, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+    values = cells.orderBy("cell").toPandas()["value"].to_numpy()  # a row for each weight
+    weights = values[:-1].reshape(GATES, INPUTS) / values[-1] if len(values) and values[-1] else UNTAUGHT
     return WordOrder(known, counts, weights.astype(np.float32))
