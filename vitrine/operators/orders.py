@@ -9,7 +9,7 @@ broadcast from the measured size of the catalog side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import month_start, norm_status, parse_minute_time, trim_space
@@ -121,18 +121,22 @@ def explode_order_items(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def units_by_product_month(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Units and distinct orders per (product, month of order creation)."""
-    months = (
-        latest_orders(orders)
-        .select("order_id", month_start(parse_minute_time("created_at")).alias("month"))
-        .filter(F.col("month").isNotNull())
-    )
+    """Units and distinct orders per (product, month of order creation).
+
+    Lines are sorted once, by order and product, which serves the join and marks
+    an order's first line of each product. Adding up the marks counts the
+    orders, so no task has to hold them.
+    """
+    created = orders.select("order_id", month_start(parse_minute_time("created_at")).alias("month"), "ingested_at")
+    months = latest_orders(created).select("order_id", "month").filter(F.col("month").isNotNull())
+    same = Window.partitionBy("order_id", "product_id").orderBy("product_id")
+    lines = items.select("order_id", "product_id", "quantity").repartition("order_id").withColumn("place", F.row_number().over(same))
     return (
-        items.join(months, "order_id")
+        lines.join(months, "order_id")
         .groupBy("product_id", "month")
         .agg(
             F.sum("quantity").alias("units"),
-            F.count_distinct("order_id").alias("orders"),
+            F.count_if(F.col("place") == 1).alias("orders"),
         )
     )
 
