@@ -95,3 +95,16 @@ def test_streams_without_orders(spark, scratch):
     for job, (start, result) in JOBS.items():
         start(streams.read_order_stream(spark, f"{scratch}/none"), f"{scratch}/{job}").awaitTermination()
         assert result(spark, f"{scratch}/{job}").count() == 0
+
+
+def test_a_first_batch_is_published_without_merging_it_again(spark, tmp_path):
+    def merge(rows):
+        merged.append(rows)
+        return rows.distinct()
+
+    merged, schema = [], streams.SIGHTING
+    for batch, order in enumerate((1, 2, 2)):
+        streams._log(spark.createDataFrame([(None, order)], schema), f"{tmp_path}/log", batch)
+        rows = streams._publish_merged(spark, str(tmp_path), schema, merge)
+        assert len(merged) == batch
+    assert sorted(r.order_id for r in rows.collect()) == [1, 2]

@@ -62,7 +62,7 @@ def new_version() -> str:
 def stage_tables(root: str, version: str, tables: Mapping[str, DataFrame]) -> None:
     """Write every table of one version (not yet visible to readers)."""
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{root}/versions/{version}/{name}")
+        df.write.mode("overwrite").option("compression", "zstd").parquet(f"{root}/versions/{version}/{name}")
 
 
 def commit(spark: SparkSession, root: str, version: str) -> None:

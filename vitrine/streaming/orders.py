@@ -44,7 +44,7 @@ def replay_orders(orders: DataFrame, path: str) -> None:
     """
     spark = orders.sparkSession
     before = set(wh.list_names(spark, path))
-    orders.repartitionByRange("ingested_at").write.mode("append").parquet(path)
+    orders.repartitionByRange("ingested_at").write.mode("append").option("compression", "zstd").parquet(path)
     wh.date_in_order(spark, [f"{path}/{name}" for name in wh.list_names(spark, path) if name not in before and name.endswith(".parquet")])
 
 
@@ -55,7 +55,7 @@ def read_order_stream(spark: SparkSession, path: str, files_per_batch: int = 100
 
 def _log(batch: DataFrame, path: str, batch_id: int) -> None:
     rows = batch.withColumn("batch_id", F.lit(batch_id))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+    rows.write.mode("overwrite").option("compression", "zstd").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
 
 def _start(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
@@ -71,14 +71,17 @@ def _publish_merged(spark: SparkSession, out_dir: str, schema: T.StructType, mer
     if wh.current_version(spark, root) is not None:
         through = wh.read_table(spark, root, "through").first()["batch_id"]
     logged = [int(n.removeprefix("batch_id=")) for n in wh.list_names(spark, f"{out_dir}/log") if n.startswith("batch_id=")]
+    unmerged = [n for n in logged if n > through]
     if not logged and through < 0:
         return spark.createDataFrame([], schema)
-    if logged and max(logged) > through:
+    if unmerged:
         log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{out_dir}/log")
         new = log.filter((F.col("batch_id") > through) & (F.col("batch_id") <= max(logged))).drop("batch_id")
-        current = wh.read_table(spark, root, "rows", schema)
+        # A batch is logged merged, so a first one alone is the table as it is.
+        alone = through < 0 and len(unmerged) == 1
+        rows = new if alone else merge(wh.read_table(spark, root, "rows", schema).unionByName(new))
         mark = spark.createDataFrame([(max(logged),)], "batch_id bigint")
-        wh.publish(spark, root, {"rows": merge(current.unionByName(new)), "through": mark})
+        wh.publish(spark, root, {"rows": rows, "through": mark})
     return wh.read_table(spark, root, "rows")
 
 
