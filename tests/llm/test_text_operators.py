@@ -234,6 +234,13 @@ def test_word_order_is_learned_from_all_texts(spark):
     np.testing.assert_allclose(order.weights, learner.weights, rtol=1e-5)
 
 
+def test_frequent_words_stay_likely_whatever_task_learned_them(spark, tmp_path):
+    words = [(f"{np.base_repr(i * 7919 % 46656, 36).lower()}{i % 10}", 1) for i in range(4000)] + [("the", 4000), ("of", 2000), ("and", 1500), ("to", 1000)]
+    mixing._word_scores(spark.createDataFrame(words, "word string, n long"), f"{tmp_path}/scores")
+    scores = {r.word: r.score for r in spark.read.parquet(f"{tmp_path}/scores").collect()}
+    assert scores["the"] > -2 and scores["of"] > -2.5
+
+
 def test_many_words_that_begin_alike_are_split_with_the_same_counts(monkeypatch):
     numbers = np.random.default_rng(0).integers(0, 3**8, 2000)
     words = sorted({b"abc", b"b", b"http", *(b"http://x" + np.base_repr(n, 3).encode() for n in numbers)})

@@ -222,17 +222,20 @@ class Mixer:
         return np.clip(np.rint(_stretch(np.clip(p, LEAST, 1 - LEAST)) * 2 + STEPS // 2), 0, STEPS - 1).astype(np.int64)
 
     def learn(self, inputs: np.ndarray, gates: np.ndarray, bit: np.ndarray, count: np.ndarray) -> None:
-        """Predict, note what followed, then move the weights along the coding cost's gradient."""
-        p = self.mix(inputs, gates)
-        cell = gates * STEPS + self.step(p)
-        for k, value in enumerate((count, count * bit, count * p)):
-            self.seen[..., k] += np.bincount(cell, value, GATES * STEPS).reshape(GATES, STEPS)
-        error = (bit - p) * count
+        """Predict, then move the weights along the coding cost's gradient."""
+        error = (bit - self.mix(inputs, gates)) * count
         slope = np.stack([np.bincount(gates, error * inputs[:, k], GATES) for k in range(INPUTS)], 1)
         slope /= np.maximum(np.bincount(gates, count, GATES), 1)[:, None]
         self._squares += slope**2
         self.weights = self.weights + 0.02 * slope / np.sqrt(self._squares)
 
+    def observe(self, inputs: np.ndarray, gates: np.ndarray, bit: np.ndarray, count: np.ndarray) -> None:
+        """Note what followed the predictions. The weights must be final, or other predictions are refined."""
+        p = self.mix(inputs, gates)
+        cell = gates * STEPS + self.step(p)
+        for k, value in enumerate((count, count * bit, count * p)):
+            self.seen[..., k] += np.bincount(cell.ravel(), value.ravel(), GATES * STEPS).reshape(GATES, STEPS)
+
     def refined(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
         """The mixed probability, moved by how far such predictions were off."""
         number, ones, expected = np.moveaxis(self.seen, -1, 0)
@@ -399,14 +402,25 @@ def _word_scores(spelled: DataFrame, path: str) -> None:
                 weight = np.repeat(bits.count[part], 8)
                 mixer.learn(inputs[part].reshape(-1, INPUTS), gates[part].ravel(), bits.bit[part].ravel(), weight)
             learned += len(rows)
-        values = np.concatenate([[learned], (mixer.weights * learned).ravel(), mixer.seen.ravel()])
+        values = np.append(mixer.weights * learned, learned)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "value"])
+
+    def added(values: DataFrame) -> np.ndarray:
+        return values.groupBy("cell").agg(F.sum("value").alias("value")).orderBy("cell").toPandas()["value"].to_numpy()
+
+    # Each task learned from its own words, and the weights are averaged. The map is made for these.
+    values = added(alike.mapInArrow(train, "cell int, value double"))
+    weights = values[:-1].reshape(GATES, INPUTS) / values[-1] if values[-1] else None
+
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = Mixer(weights)
+        for chunk in _chunks(batches):
+            bits = Bits(*chunk)
+            mixer.observe(*bits.inputs(table.value, left_out=True), bits.bit, np.repeat(bits.count[:, None], 8, 1))
+        values = mixer.seen.ravel()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "value"])
 
-    # Each task learned from its own words; weights are averaged and what was seen is added up.
-    cells = alike.mapInArrow(train, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value"))
-    values = cells.orderBy("cell").toPandas()["value"].to_numpy()
-    weights = values[1 : 1 + GATES * INPUTS].reshape(GATES, INPUTS) / values[0] if values[0] else None
-    mixer = Mixer(weights, values[1 + GATES * INPUTS :].reshape(GATES, STEPS, 3))
+    mixer = Mixer(weights, added(alike.mapInArrow(observe, "cell int, value double")).reshape(GATES, STEPS, 3))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
