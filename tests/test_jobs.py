@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine import queries
 from vitrine.functions import parse_day
-from vitrine.operators import baskets, identity, quality, sketches, star, timelines, versions
+from vitrine.operators import baskets, identity, orders, quality, sketches, star, timelines, versions
 from vitrine.plans import etl, history, incremental, landing, warehouse
 from vitrine.schemas import LANDED_LINE, RAW_SCHEMAS
 from vitrine.sources import files, landed
@@ -412,3 +412,14 @@ def test_daily_batch_from_landed_orders(spark, scratch):
         }
     aside = spark.read.parquet(f"{scratch}/landed/pedidos_raw").filter("rejected = 'true'")
     assert sorted(r.line_no for r in aside.collect()) == [5, 7] and aside.filter("line is null").isEmpty()
+
+
+def test_orders_of_a_product_are_counted_without_holding_them(spark):
+    sold = [(1, 7, 1), (1, 7, 2), (1, 8, None), (2, 7, 3), (3, 7, 9), (None, 7, 9)]
+    items = spark.createDataFrame(sold, "order_id long, product_id long, quantity long")
+    arrived = dt.datetime(2024, 3, 1)
+    made = [(1, "2024-01-05 10:00", arrived), (1, "2024-02-05 10:00", arrived + dt.timedelta(1)), (2, "2024-02-07 10:00", arrived), (3, "bad", arrived)]
+    units = orders.units_by_product_month(items, spark.createDataFrame(made, "order_id long, created_at string, ingested_at timestamp_ntz"))
+    february = dt.date(2024, 2, 1)
+    assert sorted(map(tuple, units.collect())) == [(7, february, 6, 2), (8, february, None, 1)]
+    assert "distinct" not in units._jdf.queryExecution().analyzed().toString().lower()
