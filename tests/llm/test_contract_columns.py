@@ -133,6 +133,21 @@ def test_a_text_scores_better_than_its_words_shuffled(spark):
     assert mixing.score_texts(docs.limit(3), F.lit(False)).filter("score < 0").count() == 3
 
 
+def test_texts_of_a_crowd_that_are_not_similar_are_refuted_before_they_are_compared(spark, monkeypatch):
+    shared = " ".join(f"w{i}" for i in range(80))  # of any two texts' 120 words; just too few
+    rows = [(i, shared + "".join(f" own{i}x{j}" for j in range(20))) for i in range(200)]
+    compared, confirm = [], near_duplicates._confirmed
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return confirm(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    got = near_duplicates.group_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1)
+    assert all(r.component_id == r.doc_id for r in got.collect())
+    assert sum(compared) < 200
+
+
 def test_sketches_never_differ_in_more_than_the_sets():
     random = np.random.default_rng(3)
     sets = [np.unique(random.integers(0, 5000, n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) for n in (1, 40, 900, 4000)]

@@ -4,7 +4,9 @@ Each distinct set of word shingles gets a MinHash signature. The forest sorts
 the signatures in several orders, each starting with other values. Neighbours
 in an order share the longest prefixes, so they are the candidates: crowded
 regions compare at greater depth than sparse ones without any set depth.
-Candidates are confirmed on the full sets, and confirmed links make the groups.
+Sketches of the sets refute most candidates where they meet, without losing a
+similar pair. The others are confirmed on the full sets, and confirmed links
+make the groups.
 
 Copies of one set count once until the end. A first round links direct
 neighbours in a few orders, which joins most of each group at the cost of one
@@ -41,8 +43,10 @@ CROWDED_PREFIX = 3
 SLOTS = 1 << 21
 #: Texts that may meet on one shingle in one task; those with a more common one are dealt to several.
 MEETING = 10_000
-#: Bits of the sketch that a crowded text takes along.
-SKETCH_BITS = 2048
+#: Pairs compared at once where texts meet on a shingle.
+AT_ONCE = 1 << 22
+#: Bits of the sketch that a text takes along in each order, and of the one that a crowded text takes to each shingle.
+ORDER_BITS, SKETCH_BITS = 512, 2048
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _RANDOM.integers(0, 1 << 32, VALUES, dtype=np.uint32)
@@ -64,14 +68,24 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return out
 
 
-def sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """Per set, bits that each of its members flips one of; two sets differ in at least as many members as bits."""
-    flips = np.zeros((len(sets), SKETCH_BITS), bool)
+def sketches(sets: list[np.ndarray], size: int = SKETCH_BITS) -> np.ndarray:
+    """Per set, ``size`` bits that each of its members flips one of; two sets differ in at least as many members as bits."""
+    flips = np.zeros((len(sets), size), bool)
     for row, keys in zip(flips, sets, strict=True):
-        row[:] = np.bincount((keys * np.uint64(0x9FB21C651E98DF25) >> np.uint64(40)).astype(int) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+        row[:] = np.bincount((keys * np.uint64(0x9FB21C651E98DF25) >> np.uint64(40)).astype(int) % size, minlength=size) & 1
     return np.packbits(flips, axis=1)
 
 
+def may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, bits: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of rows (x, y) have sketches that don't rule out the ``similarity`` of their sets."""
+    percent, out = round(100 * similarity), np.zeros(len(x), bool)
+    for at in range(0, len(x), 1 << 16):
+        a, b = x[at : at + (1 << 16)], y[at : at + (1 << 16)]
+        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
+        out[at : at + len(a)] = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
+    return out
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """MinHash values of sets that aren't empty, as 16-bit numbers."""
     mixed = (np.concatenate(sets) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(32)).astype(np.uint32)
@@ -85,6 +99,7 @@ def _scan(size: int):
         sets = shingle_sets(batch.column("text"), size)
         filled = [i for i, s in enumerate(sets) if len(s)]
         signatures = [None] * len(sets)
+        bits = sketches(sets, ORDER_BITS)
         if filled:
             for i, row in zip(filled, _signatures([sets[i] for i in filled]), strict=True):
                 signatures[i] = row.tobytes()
@@ -98,6 +113,7 @@ def _scan(size: int):
             "one": pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
             "two": pa.array(np.array([((s ^ (s >> np.uint64(31))) * mixed).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
             "signature": pa.array(signatures, pa.binary()),
+            "sketch": pa.array([row.tobytes() for row in bits], pa.binary()),
         }
 
     return scan
@@ -116,9 +132,10 @@ def _neighbours(near: int, similarity: float):
         for batch in batches:
             ids, groups, sizes = (batch.column(c).to_numpy() for c in ("class", "label", "n_shingles"))
             keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(len(ids), -1)
+            bits = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
             new = len(before[0]) if before else 0
             if before:
-                ids, groups, sizes, keys = (np.concatenate(x) for x in zip(before, (ids, groups, sizes, keys), strict=True))
+                ids, groups, sizes, keys, bits = (np.concatenate(x) for x in zip(before, (ids, groups, sizes, keys, bits), strict=True))
             tree, values = keys[:, 0], np.ascontiguousarray(keys[:, 1:]).view(np.uint16)
             place = np.ascontiguousarray(keys[:, :8]).view(">i8")[:, 0].astype(np.int64)
             same = (tree[1:] == tree[:-1]) & (values[1:, :LEAST_PREFIX] == values[:-1, :LEAST_PREFIX]).all(1)
@@ -132,6 +149,7 @@ def _neighbours(near: int, similarity: float):
                 small, large = np.minimum(sizes[at], sizes[at + gap]), np.maximum(sizes[at], sizes[at + gap])
                 at = at[small >= (similarity - 1e-9) * large]
                 at = at[(values[at] == values[at + gap]).sum(1) >= least]
+                at = at[may_be_similar(at, at + gap, sizes, bits, similarity)]
                 first, second = np.where(ids[at] < ids[at + gap], (at, at + gap), (at + gap, at))
                 pairs.append((ids[first], ids[second], groups[first], groups[second], place[at]))
             begins = keys[:, : 1 + 2 * CROWDED_PREFIX]
@@ -140,9 +158,9 @@ def _neighbours(near: int, similarity: float):
             pairs.append((ids[at], ids[at], groups[at], groups[at], place[at]))
             columns = [pa.array(np.concatenate(x)) for x in zip(*pairs, strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "a_label", "b_label", "place"])
-            before = tuple(x[-near - 1 :] for x in (ids, groups, sizes, keys))
+            before = tuple(x[-near - 1 :] for x in (ids, groups, sizes, keys, bits))
         if before:
-            ids, groups, _, keys = before
+            ids, groups, _, keys, _ = before
             begins = keys[:, : 1 + 2 * CROWDED_PREFIX]
             at = np.flatnonzero((begins == begins[-1:]).all(1))
             place = np.ascontiguousarray(keys[:, :8]).view(">i8")[:, 0].astype(np.int64)
@@ -159,7 +177,7 @@ def _candidates(signed: DataFrame, orders: int, near: int, similarity: float) ->
         F.concat(F.lit(bytes([i])), F.substring("signature", i * width + 1, 2 * VALUES), F.substring("signature", 1, i * width))
         for i in range(orders)
     ]
-    forest = signed.select("class", "label", "n_shingles", F.explode(F.array(*turned)).alias("key"))
+    forest = signed.select("class", "label", "n_shingles", "sketch", F.explode(F.array(*turned)).alias("key"))
     forest = forest.repartitionByRange("key").sortWithinPartitions("key")
     found = forest.mapInArrow(_neighbours(near, similarity), "a long, b long, a_label long, b_label long, place long")
     return found.groupBy("a", "b", "a_label", "b_label").agg(F.min("place").alias("place"))
@@ -214,14 +232,6 @@ def _meeting(similarity: float):
     """Candidates from different groups among rows sorted by shingle, without pairs whose sketches differ too much."""
     percent = round(100 * similarity)
 
-    def may_be_similar(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(x), bool)
-        for at in range(0, len(x), 1 << 16):
-            a, b = x[at : at + (1 << 16)], y[at : at + (1 << 16)]
-            differ = np.bitwise_count(bits[a] ^ bits[b]).sum(1, dtype=np.int64)
-            out[at : at + len(a)] = (100 + percent) * differ <= (100 - percent) * (sizes[a] + sizes[b])
-        return out
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in chain(batches, [None]):
@@ -244,14 +254,14 @@ def _meeting(similarity: float):
             run = np.repeat(np.arange(len(starts)), lengths)
             small = np.flatnonzero(few & mixed[run])
             made = np.cumsum(lengths[run[small]])
-            for part in np.split(small, np.unique(np.searchsorted(made, range(1 << 22, int(made[-1]) if len(made) else 0, 1 << 22)))):
+            for part in np.split(small, np.unique(np.searchsorted(made, range(AT_ONCE, int(made[-1]) if len(made) else 0, AT_ONCE)))):
                 times = lengths[run[part]]
                 x = np.repeat(part, times)
                 y = np.arange(len(x)) + np.repeat(starts[run[part]] - np.cumsum(times) + times, times)
                 larger = (sizes[y] > sizes[x]) | ((sizes[y] == sizes[x]) & (ids[y] > ids[x]))
                 good = own[y] & larger & (groups[x] != groups[y]) & (percent * sizes[y] <= 100 * sizes[x])
                 x, y = x[good], y[good]
-                good = may_be_similar(x, y, sizes, bits)
+                good = may_be_similar(x, y, sizes, bits, similarity)
                 x, y = x[good], y[good]
                 a, b = np.where(ids[x] < ids[y], (x, y), (y, x))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a], ids[b], groups[a], groups[b], key[a])], ["a", "b", "a_label", "b_label", "place"])
@@ -335,7 +345,7 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
     rows = keyed(docs).withColumn("key", row_key()).withColumn("row", F.monotonically_increasing_id())
-    schema = "row long, doc_id long, key long, n_shingles long, one long, two long, signature binary"
+    schema = "row long, doc_id long, key long, n_shingles long, one long, two long, signature binary, sketch binary"
     map_batches(rows, _scan(size), schema).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
@@ -346,7 +356,7 @@ def group_duplicates(docs: DataFrame, size: int = 5, similarity: float = 0.8) ->
     filled = sets.filter("n_shingles > 0")
     texts = keyed(docs).select(row_key("class"), "text")
     # One text stands for all with the same set; at first it is a group of its own.
-    of_class = (F.min_by(c, "key").alias(c) for c in ("n_shingles", "signature"))
+    of_class = (F.min_by(c, "key").alias(c) for c in ("n_shingles", "signature", "sketch"))
     classes = saved(filled.groupBy("one", "two").agg(F.min("key").alias("class"), *of_class), "classes")
     labels = classes.select("class", F.col("class").alias("label"))
 
