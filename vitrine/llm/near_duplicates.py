@@ -44,7 +44,7 @@ SLOTS = 1 << 21
 #: Texts that may meet on one shingle in one task; those with a more common one are dealt to several.
 MEETING = 10_000
 #: Pairs compared at once where texts meet on a shingle.
-AT_ONCE = 1 << 22
+AT_ONCE = 1 << 18
 #: Bits of the sketch that a text takes along in each order, and of the one that a crowded text takes to each shingle.
 ORDER_BITS, SKETCH_BITS = 512, 2048
 _RANDOM = np.random.default_rng(7)
