@@ -20,7 +20,7 @@ distinct words, so their work follows the vocabulary.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 from os.path import commonprefix
 from typing import NamedTuple
@@ -82,17 +82,17 @@ class Bits:
                 slots.append(key >> np.uint32(32 - TABLE_BITS))
         self.slots = np.stack(slots, -1)
         self.count, self.place = counts[word], place
-        self._beginnings(text, place, word, counts)
-        for i, (zeros, ones) in enumerate(() if shared is None else shared, GROUPED):
-            self.zeros[self.starts[:-1] + i], self.ones[self.starts[:-1] + i] = zeros, ones
+        self._word, self._counts, self._shared = word, counts, () if shared is None else shared
 
-    def _beginnings(self, text: np.ndarray, place: np.ndarray, word: np.ndarray, counts: np.ndarray) -> None:
+    @cached_property
+    def _beginnings(self) -> tuple[np.ndarray, np.ndarray]:
         """How often known words continue each beginning with 0 and with 1.
 
         Words are sorted, so those with the same bits so far stand together.
         From where no other word begins the same way, a word counts alone.
         """
-        self.zeros, self.ones = np.zeros(self.bit.shape, np.float32), np.zeros(self.bit.shape, np.float32)
+        word, counts = self._word, self._counts
+        zeros, all_ones = np.zeros(self.bit.shape, np.float32), np.zeros(self.bit.shape, np.float32)
         alive, group = np.arange(len(self.starts) - 1), np.zeros(len(self.starts) - 1, np.int64)
         alone, i = self.starts[1:] - self.starts[:-1], 0
         while len(alive):
@@ -106,23 +106,34 @@ class Bits:
                 bit = self.bit[at, b]
                 ones, every = np.bincount(group, counts[alive] * bit), np.bincount(group, counts[alive])
                 if i >= GROUPED:
-                    self.ones[at, b], self.zeros[at, b] = ones[group], (every - ones)[group]
+                    all_ones[at, b], zeros[at, b] = ones[group], (every - ones)[group]
                 group = 2 * group + bit
             i += 1
             apart = np.concatenate([[True], group[1:] != group[:-1], [True]])
             single = apart[1:] & apart[:-1]
             alone[alive[single]] = i
             alive, group = alive[~single], group[~single]
-        rest = np.flatnonzero(place >= np.maximum(alone, GROUPED)[word])
-        self.ones[rest] = counts[word[rest], None] * self.bit[rest]
-        self.zeros[rest] = counts[word[rest], None] * ~self.bit[rest]
+        rest = np.flatnonzero(self.place >= np.maximum(alone, GROUPED)[word])
+        all_ones[rest] = counts[word[rest], None] * self.bit[rest]
+        zeros[rest] = counts[word[rest], None] * ~self.bit[rest]
+        for i, (shared_zeros, shared_ones) in enumerate(self._shared, GROUPED):
+            zeros[self.starts[:-1] + i], all_ones[self.starts[:-1] + i] = shared_zeros, shared_ones
+        return zeros, all_ones
+
+    @property
+    def zeros(self) -> np.ndarray:
+        return self._beginnings[0]
+
+    @property
+    def ones(self) -> np.ndarray:
+        return self._beginnings[1]
 
     def inputs(self, table: np.ndarray, left_out: bool) -> tuple[np.ndarray, np.ndarray]:
         """Predictions of all predictors in the logistic domain, and each bit's gate.
 
         ``left_out``: without the word's own last occurrence, as if it were new.
         """
-        zeros, ones = self.zeros, self.ones
+        zeros, ones = self._beginnings
         if left_out:
             zeros, ones = np.maximum(zeros - ~self.bit, 0), np.maximum(ones - self.bit, 0)
         known = zeros + ones
@@ -215,15 +226,19 @@ class Mixer:
         self._squares = np.full((GATES, INPUTS), 1e-6)
 
     def mix(self, inputs: np.ndarray, gates: np.ndarray) -> np.ndarray:
-        return _squash((inputs * self.weights[gates]).sum(-1))
+        """The mixed prediction in the logistic domain, one input at a time so that it takes little memory."""
+        total = np.zeros(gates.shape)
+        for k, weights in enumerate(self.weights.T.copy()):
+            total += inputs[..., k] * weights[gates]
+        return np.clip(total, -18, 18)
 
     @staticmethod
-    def step(p: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(_stretch(np.clip(p, LEAST, 1 - LEAST)) * 2 + STEPS // 2), 0, STEPS - 1).astype(np.int64)
+    def step(mixed: np.ndarray) -> np.ndarray:
+        return np.clip(np.rint(mixed * 2 + STEPS // 2), 0, STEPS - 1).astype(np.int64)
 
     def learn(self, inputs: np.ndarray, gates: np.ndarray, bit: np.ndarray, count: np.ndarray) -> None:
         """Predict, then move the weights along the coding cost's gradient."""
-        error = (bit - self.mix(inputs, gates)) * count
+        error = (bit - _squash(self.mix(inputs, gates))) * count
         slope = np.stack([np.bincount(gates, error * inputs[:, k], GATES) for k in range(INPUTS)], 1)
         slope /= np.maximum(np.bincount(gates, count, GATES), 1)[:, None]
         self._squares += slope**2
@@ -231,8 +246,8 @@ class Mixer:
 
     def observe(self, inputs: np.ndarray, gates: np.ndarray, bit: np.ndarray, count: np.ndarray) -> None:
         """Note what followed the predictions. The weights must be final, or other predictions are refined."""
-        p = self.mix(inputs, gates)
-        cell = gates * STEPS + self.step(p)
+        mixed = self.mix(inputs, gates)
+        p, cell = _squash(mixed), gates * STEPS + self.step(mixed)
         for k, value in enumerate((count, count * bit, count * p)):
             self.seen[..., k] += np.bincount(cell.ravel(), value.ravel(), GATES * STEPS).reshape(GATES, STEPS)
 
@@ -241,8 +256,8 @@ class Mixer:
         number, ones, expected = np.moveaxis(self.seen, -1, 0)
         usual = (expected + 0.01) / (number + 0.02)
         off = _stretch((ones + 20 * usual) / (number + 20)) - _stretch(usual)
-        p = self.mix(inputs, gates)
-        return np.clip(_squash(_stretch(np.clip(p, LEAST, 1 - LEAST)) + off[gates, self.step(p)]), LEAST, 1 - LEAST)
+        mixed = self.mix(inputs, gates)
+        return np.clip(_squash(mixed + off[gates, self.step(mixed)]), LEAST, 1 - LEAST)
 
 
 def count_words(docs: DataFrame, learn: Column, kinds: list[str]) -> DataFrame:

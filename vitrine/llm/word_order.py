@@ -69,13 +69,20 @@ class Contexts:
             yield (number >> np.uint32(BITS - 1 - place) & np.uint32(1)).astype(bool), np.stack(slots)
 
 
-def _inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Predictions in the logistic domain and the gates, from counts by context and bit."""
-    out = np.empty((zeros.shape[1], INPUTS), np.float32)
-    out[:, :-1] = np.log((ones + 0.05) / (zeros + 0.05)).T
-    out[:, -1] = 0.3
-    known = np.minimum(np.log2(zeros[1:] + ones[1:] + 1).astype(np.int64), 5)
-    return out, known[0] * 6 + known[1]
+class Predictions:
+    """What each slot predicts and how well it is known, worked out once for all bits that look it up."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray):
+        self._stretched = np.log((ones + 0.05) / (zeros + 0.05)).astype(np.float32)
+        self._known = np.minimum(np.log2(zeros + ones + 1).astype(np.int64), 5).astype(np.int8)
+
+    def inputs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Predictions in the logistic domain and the gates, for one row of slots for each length of context."""
+        out = np.empty((slots.shape[1], INPUTS), np.float32)
+        for i, row in enumerate(slots):
+            out[:, i] = self._stretched[row]
+        out[:, -1] = 0.3
+        return out, self._known[slots[1]].astype(np.int64) * 6 + self._known[slots[2]]
 
 
 class WordOrder(NamedTuple):
@@ -86,11 +93,11 @@ class WordOrder(NamedTuple):
     def costs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the log10 probability of its numbers, and how many of them are 0, the end included."""
         contexts = Contexts(words, self.numbered)
-        cost = np.zeros(len(contexts.distinct))
+        cost, predictions = np.zeros(len(contexts.distinct)), Predictions(*self.counts)
         for at in range(0, len(cost), 1 << 17):
             part = slice(at, at + (1 << 17))
             for bit, slots in contexts.each_bit(contexts.distinct[part]):
-                inputs, gates = _inputs(*self.counts[:, slots])
+                inputs, gates = predictions.inputs(slots)
                 signed = np.einsum("ij,ij->i", inputs, self.weights[gates]) * np.where(bit, -1, 1)
                 cost[part] -= np.logaddexp(0, np.clip(signed, -16, 16))
         sums = np.concatenate([[0], np.cumsum(cost[contexts.run] / np.log(10))])
@@ -102,7 +109,10 @@ class Learner:
     """Weights for each gate, moved along the coding cost's gradient. Each bit is left out of its own counts."""
 
     def __init__(self, counts: np.ndarray):
-        self.counts, self.weights, self.learned = counts, UNTAUGHT.copy(), 0
+        self.weights, self.learned = UNTAUGHT.copy(), 0
+        zeros, ones = counts
+        without_zero, without_one = Predictions(np.maximum(zeros - 1, 0), ones), Predictions(zeros, np.maximum(ones - 1, 0))
+        self._left_out = without_zero, without_one
         self._squares = np.full(self.weights.shape, 1e-6)
 
     def learn(self, contexts: Contexts) -> None:
@@ -112,8 +122,8 @@ class Learner:
             part = mixed[start : start + 2_000]
             weight = contexts.times[part]
             for bit, slots in contexts.each_bit(contexts.distinct[part]):
-                zeros, ones = self.counts[:, slots]
-                inputs, gates = _inputs(np.maximum(zeros - ~bit, 0), np.maximum(ones - bit, 0))
+                inputs, gates = self._left_out[0].inputs(slots)
+                inputs[bit], gates[bit] = self._left_out[1].inputs(slots[:, bit])
                 error = bit - 1 / (1 + np.exp(-np.clip(np.einsum("ij,ij->i", inputs, self.weights[gates]), -16, 16)))
                 error *= weight
                 slope = np.stack([np.bincount(gates, error * inputs[:, k], GATES) for k in range(INPUTS)], 1)
