@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine import queries
 from vitrine.functions import parse_day
-from vitrine.operators import baskets, identity, orders, quality, sketches, star, timelines, versions
+from vitrine.operators import baskets, cube, identity, orders, quality, sketches, star, timelines, versions
 from vitrine.plans import etl, history, incremental, landing, warehouse
 from vitrine.schemas import LANDED_LINE, RAW_SCHEMAS
 from vitrine.sources import files, landed
@@ -423,3 +423,19 @@ def test_orders_of_a_product_are_counted_without_holding_them(spark):
     february = dt.date(2024, 2, 1)
     assert sorted(map(tuple, units.collect())) == [(7, february, 6, 2), (8, february, None, 1)]
     assert "distinct" not in units._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_sales_cube_counts_buyers_without_expanding_them(spark):
+    columns = "pedido_id string, user_id string, product_id string, created_at date, payment_method string, items int, total decimal(20,2)"
+    may, june, later = dt.date(2023, 5, 1), dt.date(2023, 6, 1), dt.date(2024, 1, 1)
+    rows = [("1", "a", "x", may, "pix", 1), ("1", "a", "y", may, "pix", 2), ("2", "a", "x", june, "pix", 1), ("3", "b", "x", later, "card", 4), ("4", "a", "x", later, "pix", 1)]
+    lines = spark.createDataFrame([(*r, decimal.Decimal(r[-1])) for r in rows], columns)
+    sales = cube.sales_cube(lines, spark.createDataFrame([("x", 10.0), ("y", 90.0)], "product_id string, price double"))
+    got = {tuple(r)[:4]: (r.order_lines, r.units, r.orders, r.buyers) for r in sales.collect()}
+    assert got[None, None, None, None] == (5, 9, 4, 2)
+    assert got[2023, None, None, None] == got[2023, 2, None, "pix"] == (3, 4, 2, 1)
+    assert got[None, None, "Low", None] == (4, 7, 4, 2)
+    assert got[2024, 1, None, None] == (2, 5, 2, 2)
+    # A row for each buyer and subtotal would have to be held by the tasks.
+    plan = sales._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Expand" in x and "user_id" in x]
