@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -105,6 +106,17 @@ def test_languages(docs):
     assert language.keep_identified(docs, None).count() == 8
 
 
+def test_many_short_texts_need_little_memory_to_name_their_language():
+    only = [language.Choice([name], np.zeros((language.FEATURES + 1, 0))) for name in ("germanic", "en")]
+    texts = pa.array(["short text", "12"] * 5000)
+    tracemalloc.start()
+    names, _ = language._languages(texts, language.LanguageModel(only[0], only[1:]))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names.to_pylist() == ["en", "und"] * 5000
+    assert most < 80e6
+
+
 def test_personal_data_gets_consistent_surrogates(docs):
     got = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "k").collect()}
     first = re.findall(r"\S+@\S+\w", got[8])

@@ -34,6 +34,8 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 FEATURES = 4096
+#: Texts whose features are held at once.
+AT_ONCE = 1024
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 # Digits don't tell languages apart, so they count as space here.
 _LETTERS = bytes(32 if 48 <= b <= 57 else b for b in ALPHANUMERIC)
@@ -52,8 +54,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
         key = ((part[:-2] << 16 | part[1:-1] << 8 | part[2:]) * np.uint32(2654435761)) >> np.uint32(20)
         blank = (part[1:-1] == 32) & ((part[:-2] == 32) | (part[2:] == 32))
         out[i] = np.bincount(key[~blank], minlength=FEATURES)
-    out = np.sqrt(out)
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    np.sqrt(out, out=out)
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    return out
 
 
 class Choice(NamedTuple):
@@ -104,11 +107,20 @@ def train(docs: DataFrame, learn: Column | None = None, per_language: int = 500)
     sample = named.filter(few).withColumn("place", F.row_number().over(first)).filter(F.col("place") <= per_language)
 
     def vectors(batch: pa.RecordBatch) -> dict:
-        features = text_features(batch.column("text"))
-        return {"lang": batch.column("lang"), "features": pa.array(list(features), pa.list_(pa.float32()))}
+        # Most features of a text are 0, so only the others are kept, each with its number.
+        numbers, values, texts = [], [], batch.column("text")
+        for start in range(0, len(texts), AT_ONCE):
+            for row in text_features(texts.slice(start, AT_ONCE)):
+                numbers.append(np.flatnonzero(row).astype("<u2"))
+                values.append(row[numbers[-1]].astype("<f4"))
+        return {
+            "lang": batch.column("lang"),
+            "numbers": pa.array([x.tobytes() for x in numbers], pa.binary()),
+            "features": pa.array([x.tobytes() for x in values], pa.binary()),
+        }
 
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "language")
-    map_batches(sample, vectors, "lang string, features array<float>").write.parquet(folder)
+    map_batches(sample, vectors, "lang string, numbers binary, features binary").write.parquet(folder)
     examples = spark.read.parquet(folder)
     known = sorted(r.lang for r in examples.select("lang").distinct().collect())  # a row for each language
     if not known:
@@ -131,17 +143,19 @@ def train(docs: DataFrame, learn: Column | None = None, per_language: int = 500)
 
 def _separate(rows: pa.Table) -> pa.Table:
     """Fit one linear support vector machine to the rows of a pair of classes."""
-    features = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    weights = fit_margin(features, np.where(rows["first"].to_numpy(), 1, -1))
+    x = np.zeros((len(rows), FEATURES + 1), np.float32)
+    for row, numbers, values in zip(x, rows["numbers"], rows["features"], strict=True):
+        row[np.frombuffer(numbers.as_buffer(), "<u2")] = np.frombuffer(values.as_buffer(), "<f4")
+    x[:, -1] = 1
+    weights = fit_margin(x, np.where(rows["first"].to_numpy(), 1, -1))
     return pa.table({"pair": rows["pair"][:1], "weights": pa.array([weights], pa.list_(pa.float64()))})
 
 
-def fit_margin(features: np.ndarray, side: np.ndarray, decay: float = 1e-3, steps: int = 300) -> np.ndarray:
-    """Weights, the constant last, with the least squared hinge loss of unit vectors on sides 1 and -1.
+def fit_margin(x: np.ndarray, side: np.ndarray, decay: float = 1e-3, steps: int = 300) -> np.ndarray:
+    """Weights, the constant last, with the least squared hinge loss of unit vectors, each followed by 1, on sides 1 and -1.
 
     Accelerated gradient descent; both sides count alike, however many examples they have.
     """
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
     share = np.where(side > 0, 0.5 / max((side > 0).sum(), 1), 0.5 / max((side < 0).sum(), 1)).astype(np.float32)
     weights = ahead = np.zeros(x.shape[1], np.float32)
     for step in range(steps):
@@ -160,13 +174,15 @@ def _languages(texts: pa.Array, model: LanguageModel | None) -> tuple[pa.Array,
     """Each text's language and how sure it is."""
     names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
     if model is not None:
-        lettered, features = _lettered(texts).to_numpy(zero_copy_only=False), text_features(texts)
-        family, sure = model.family.decide(features)
-        for i, choice in enumerate(model.languages):
-            rows = np.flatnonzero((family == i) & lettered)
-            if len(rows):
-                best, inner = choice.decide(features[rows])
-                names[rows], scores[rows] = np.array(choice.classes, object)[best], sure[rows] * inner
+        lettered = _lettered(texts).to_numpy(zero_copy_only=False)
+        for start in range(0, len(texts), AT_ONCE):
+            features = text_features(texts.slice(start, AT_ONCE))
+            family, sure = model.family.decide(features)
+            for i, choice in enumerate(model.languages):
+                rows = np.flatnonzero((family == i) & lettered[start : start + AT_ONCE])
+                if len(rows):
+                    best, inner = choice.decide(features[rows])
+                    names[start + rows], scores[start + rows] = np.array(choice.classes, object)[best], sure[rows] * inner
     return pa.array(names, pa.string()), scores
 
 
