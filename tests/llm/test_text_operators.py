@@ -273,3 +273,14 @@ def test_long_beginnings_of_words_are_counted():
     known = (bits.zeros + bits.ones)[:, 0]
     assert [known[bits.starts[i] + 55] for i in range(3)] == [10, 10, 10]
     assert [known[bits.starts[i + 1] - 1] for i in range(3)] == [10, 3, 5]
+
+
+def test_bits_of_many_words_are_counted_in_little_memory():
+    words = pa.RecordBatch.from_pydict({"word": [f"{i:011}" for i in range(mixing.TOGETHER)], "n": [1] * mixing.TOGETHER})
+    table = 8 * (2 << mixing.TABLE_BITS)  # bytes that any number of words takes
+    tracemalloc.start()
+    slots = list(mixing._slot_counts(iter([words])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(sum(b.column("zeros").to_pylist()) + sum(b.column("ones").to_pylist()) for b in slots) == 20_000 * 12 * 8 * len(mixing.CONTEXTS)
+    assert peak < 3 * table

@@ -43,6 +43,8 @@ CONTEXTS = (1, 2, 3, 4)
 GROUPED = 4
 #: Words, and their bytes, that are spelled together; groups with more are split where their words part.
 TOGETHER, TOGETHER_BYTES = 20_000, 1 << 19
+#: Bytes of words whose bits are looked up at once; each takes several hundred bytes of memory meanwhile.
+AT_ONCE = 1 << 15
 #: Most frequent words, whose scores every task holds; others are joined.
 FREQUENT = 1 << 17
 #: A gate for each of the first places in a word, then one for each range of a beginning's count.
@@ -71,19 +73,29 @@ class Bits:
         text = np.frombuffer(b" ".join(words) + b" ", np.uint8).astype(np.uint32)
         word = np.repeat(np.arange(len(words)), lengths)
         place = np.arange(len(text)) - self.starts[word]
-        self.bit = (text[:, None] >> np.arange(7, -1, -1, dtype=np.uint32) & 1).astype(bool)
-        node = (text[:, None] | 256) >> np.arange(8, 0, -1, dtype=np.uint32)  # the bits so far, after a leading one
-        slots, context = [], np.zeros(len(text), np.uint32)
+        self.bit = np.unpackbits(text.astype(np.uint8)[:, None], axis=1).view(bool)
+        self._text, self._contexts, context = text, [], np.zeros(len(text), np.uint32)
         for order in range(1, max(CONTEXTS) + 1):
             before = np.where(place >= order, np.roll(text, order), 0)  # nothing before the word counts
             context = (context + before + np.uint32(1)) * np.uint32(0x2C9277B5)
             if order in CONTEXTS:
-                key = (context[:, None] ^ (node * np.uint32(0x9E3779B1)) ^ np.uint32(order)) * np.uint32(0x85EBCA6B)
-                slots.append(key >> np.uint32(32 - TABLE_BITS))
-        self.slots = np.stack(slots, -1)
+                self._contexts.append(context ^ np.uint32(order))
         self.count, self.place = counts[word], place
         self._word, self._counts, self._shared = word, counts, () if shared is None else shared
 
+    def slots(self, at: np.ndarray | slice) -> np.ndarray:
+        """The slots of all contexts of the bits of the bytes ``at``."""
+        node = (self._text[at, None] | 256) >> np.arange(8, 0, -1, dtype=np.uint32)  # the bits so far, after a leading one
+        node *= np.uint32(0x9E3779B1)
+        out = np.empty((*node.shape, len(CONTEXTS)), np.uint32)
+        for k, context in enumerate(self._contexts):
+            out[..., k] = (context[at, None] ^ node) * np.uint32(0x85EBCA6B) >> np.uint32(32 - TABLE_BITS)
+        return out
+
+    def parts(self) -> Iterator[slice]:
+        """All bytes, few enough at a time."""
+        return (slice(at, at + AT_ONCE) for at in range(0, len(self.bit), AT_ONCE))
+
     @cached_property
     def _beginnings(self) -> tuple[np.ndarray, np.ndarray]:
         """How often known words continue each beginning with 0 and with 1.
@@ -113,9 +125,11 @@ class Bits:
             single = apart[1:] & apart[:-1]
             alone[alive[single]] = i
             alive, group = alive[~single], group[~single]
-        rest = np.flatnonzero(self.place >= np.maximum(alone, GROUPED)[word])
-        all_ones[rest] = counts[word[rest], None] * self.bit[rest]
-        zeros[rest] = counts[word[rest], None] * ~self.bit[rest]
+        alone = np.maximum(alone, GROUPED)
+        for part in self.parts():
+            rest = part.start + np.flatnonzero(self.place[part] >= alone[word[part]])
+            all_ones[rest] = counts[word[rest], None] * self.bit[rest]
+            zeros[rest] = counts[word[rest], None] * ~self.bit[rest]
         for i, (shared_zeros, shared_ones) in enumerate(self._shared, GROUPED):
             zeros[self.starts[:-1] + i], all_ones[self.starts[:-1] + i] = shared_zeros, shared_ones
         return zeros, all_ones
@@ -128,21 +142,21 @@ class Bits:
     def ones(self) -> np.ndarray:
         return self._beginnings[1]
 
-    def inputs(self, table: np.ndarray, left_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        """Predictions of all predictors in the logistic domain, and each bit's gate.
+    def inputs(self, table: np.ndarray, left_out: bool, at: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """Predictions of all predictors in the logistic domain, and each bit's gate, for the bytes ``at``.
 
         ``left_out``: without the word's own last occurrence, as if it were new.
         """
-        zeros, ones = self._beginnings
+        zeros, ones, bit, place = self.zeros[at], self.ones[at], self.bit[at], self.place[at, None]
         if left_out:
-            zeros, ones = np.maximum(zeros - ~self.bit, 0), np.maximum(ones - self.bit, 0)
+            zeros, ones = np.maximum(zeros - ~bit, 0), np.maximum(ones - bit, 0)
         known = zeros + ones
-        out = np.empty((*self.bit.shape, INPUTS), np.float32)
-        out[..., : len(CONTEXTS)] = table[self.slots]
+        out = np.empty((*bit.shape, INPUTS), np.float32)
+        out[..., : len(CONTEXTS)] = table[self.slots(at)]
         out[..., -2] = np.log((ones + 0.02) / (zeros + 0.02))
         out[..., -1] = 0.3
         by_count = GROUPED + np.minimum(np.ceil(np.log2(known + 1) * 1.5), GATES - GROUPED - 1).astype(np.int64)
-        return out, np.where(self.place[:, None] < GROUPED, self.place[:, None], by_count)
+        return out, np.where(place < GROUPED, place, by_count)
 
 
 class Chunk(NamedTuple):
@@ -204,8 +218,9 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(2 << TABLE_BITS)
     for chunk in _chunks(batches):
         bits = Bits(*chunk)
-        cell = bits.slots * np.uint32(2) + bits.bit[..., None]
-        total += np.bincount(cell.ravel(), np.broadcast_to(bits.count[:, None, None], cell.shape).ravel(), 2 << TABLE_BITS)
+        for part in bits.parts():
+            cell = bits.slots(part) * np.uint32(2) + bits.bit[part, :, None]
+            np.add.at(total, cell.ravel(), np.repeat(bits.count[part], cell[0].size))
     zeros, ones = total[::2], total[1::2]
     at = np.flatnonzero(zeros + ones)
     for start in range(0, len(at), 1 << 18):
@@ -353,7 +368,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     schema = "row long, doc_id long, n_tokens long, n_bytes long, n_known long, base double, word string, times long, "
     schema += ", ".join(f"{c} double" for c in summed)
-    map_batches(keyed(docs).withColumn("row", F.monotonically_increasing_id()), add_up, schema).write.parquet(f"{folder}/sums")
+    map_batches(keyed(docs).withColumn("row", F.monotonically_increasing_id()), add_up, schema, most=4 << 20).write.parquet(f"{folder}/sums")
     sums = spark.read.parquet(f"{folder}/sums")
     times = F.col("times")
     joined = sums.filter("word is not null").select("row", "word", "times").join(scores, "word")
@@ -409,13 +424,15 @@ def _word_scores(spelled: DataFrame, path: str) -> None:
         mixer, learned = Mixer(), 0
         for chunk in _chunks(batches):
             bits = Bits(*chunk)
-            inputs, gates = bits.inputs(table.value, left_out=True)
             rows = np.random.default_rng(0).permutation(np.flatnonzero(bits.count > 0))
             if not len(rows):
                 continue
+            inputs, gates = np.empty((*bits.bit.shape, INPUTS), np.float32), np.empty(bits.bit.shape, np.int8)
+            for part in bits.parts():
+                inputs[part], gates[part] = bits.inputs(table.value, True, part)
             for part in np.array_split(rows, max(1, len(rows) // 4000)):
                 weight = np.repeat(bits.count[part], 8)
-                mixer.learn(inputs[part].reshape(-1, INPUTS), gates[part].ravel(), bits.bit[part].ravel(), weight)
+                mixer.learn(inputs[part].reshape(-1, INPUTS), gates[part].ravel().astype(np.int64), bits.bit[part].ravel(), weight)
             learned += len(rows)
         values = np.append(mixer.weights * learned, learned)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "value"])
@@ -431,7 +448,8 @@ def _word_scores(spelled: DataFrame, path: str) -> None:
         mixer = Mixer(weights)
         for chunk in _chunks(batches):
             bits = Bits(*chunk)
-            mixer.observe(*bits.inputs(table.value, left_out=True), bits.bit, np.repeat(bits.count[:, None], 8, 1))
+            for part in bits.parts():
+                mixer.observe(*bits.inputs(table.value, True, part), bits.bit[part], np.repeat(bits.count[part, None], 8, 1))
         values = mixer.seen.ravel()
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["cell", "value"])
 
@@ -440,8 +458,10 @@ def _word_scores(spelled: DataFrame, path: str) -> None:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
             bits = Bits(*chunk)
-            p = mixer.refined(*bits.inputs(table.value, left_out=False))
-            cost = np.log10(np.where(bits.bit, p, 1 - p)).sum(1)
+            cost = np.empty(len(bits.bit))
+            for part in bits.parts():
+                p = mixer.refined(*bits.inputs(table.value, False, part))
+                cost[part] = np.log10(np.where(bits.bit[part], p, 1 - p)).sum(1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(chunk.words, pa.binary()).cast(pa.string()), pa.array(chunk.counts.astype(np.int64)), pa.array(np.add.reduceat(cost, bits.starts[:-1]))],
                 ["word", "n", "score"],

@@ -141,10 +141,12 @@ def train(docs: DataFrame, learn: Column, numbered: list[str]) -> WordOrder:
         total = np.zeros((2, _FIRST[-1]), np.int64)
         for batch in slices(batches):
             contexts = Contexts(split_texts(batch.column("text"), LOWERED), known)
-            for bit, slots in contexts.each_bit(contexts.distinct):
-                for value in (False, True):
-                    times = np.tile(contexts.times[bit == value], len(SLOTS))
-                    total[int(value)] += np.bincount(slots[:, bit == value].ravel(), times, _FIRST[-1]).astype(np.int64)
+            for at in range(0, len(contexts.distinct), 1 << 17):
+                part = slice(at, at + (1 << 17))
+                for bit, slots in contexts.each_bit(contexts.distinct[part]):
+                    for value in (False, True):
+                        times = np.tile(contexts.times[part][bit == value], len(SLOTS))
+                        total[int(value)] += np.bincount(slots[:, bit == value].ravel(), times, _FIRST[-1]).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array([t.tobytes() for t in total])], ["part", "sums"])
 
     learned = keyed(docs.filter(learn))
