@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vitrine.llm import decontamination, language, licenses, line_quality, mixing, near_duplicates, packing, secrets, surrogates, token_files, word_order
+from vitrine.llm import decontamination, language, licenses, line_quality, mixing, near_duplicates, packing, secrets, surrogates, token_files, tokens, word_order
 from vitrine.llm.tokens import default_tokenizer
 from vitrine.llm.words import LOWERED, split_texts
 
@@ -284,3 +285,19 @@ def test_bits_of_many_words_are_counted_in_little_memory():
     tracemalloc.stop()
     assert sum(sum(b.column("zeros").to_pylist()) + sum(b.column("ones").to_pylist()) for b in slots) == 20_000 * 12 * 8 * len(mixing.CONTEXTS)
     assert peak < 3 * table
+
+
+def test_recurring_words_stay_known_when_others_are_forgotten(monkeypatch):
+    class Counting:
+        encoded = []
+
+        def encode_batch_fast(self, words, add_special_tokens):
+            self.encoded += words
+            return [SimpleNamespace(ids=[len(w)]) for w in words]
+
+    monkeypatch.setattr(tokens, "REMEMBERED", 20)
+    monkeypatch.setitem(tokens._known, "made-up", (Counting(), {}))
+    for turn in range(5):
+        ids, starts = tokens.word_ids(["the", *(f"{turn}-{i}" for i in range(25))], "made-up")
+        assert ids[0] == 3 and len(starts) == 27
+    assert Counting.encoded.count("the") == 1 and len(tokens._known["made-up"][1]) == 26

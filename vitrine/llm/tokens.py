@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 
 from vitrine.llm.words import LOWERED, Words, gather, split_texts
 
-#: Distinct words that a worker remembers; beyond it, it begins anew.
-REMEMBERED = 800_000
+#: Distinct words that a worker remembers; beyond it, only those stay that the next texts have as well.
+#: Workers live on after a task, and so does this memory.
+REMEMBERED = 150_000
 # A letter and the punctuation after it are separate for the tokenizer; parting them leaves fewer distinct words.
 _PARTED = r"([a-z])([.,!?;:&%$*#])"
 _known: dict[str, tuple] = {}
@@ -43,7 +44,9 @@ def word_ids(words: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of each word, strung together, and where each word's begin."""
     tokenizer, seen = _encoder(path)
     if len(seen) > REMEMBERED:
+        again = {w: seen[w] for w in words if w in seen}
         seen.clear()
+        seen.update(again)
     new = [w for w in words if w not in seen]
     for start in range(0, len(new), 10_000):
         part = new[start : start + 10_000]
